@@ -32,10 +32,16 @@ def lookup(
     dim: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``on``; the dimension is broadcast when small."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
+    """Join ``fact`` to ``dim`` on ``on``; the dimension is broadcast when small.
+
+    With ``max_rows=None`` no hint is given and the strategy is left to Spark:
+    adaptive execution measures the materialized side and broadcasts it only
+    if it is small.  This suits derived dimensions whose size can only be
+    known by computing them.
+    """
+    return fact.join(dim if max_rows is None else bounded_broadcast(dim, max_rows), on, how)
 
 
 def country_codes(countries: DataFrame, *columns: str) -> DataFrame:
