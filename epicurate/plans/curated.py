@@ -18,9 +18,10 @@ lookup matches k times.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicurate import functions as X
@@ -228,24 +229,29 @@ def _store(
     layout: Layout,
     sort_by: list[str],
     register: str | None,
+    metrics: dict[str, Column] | None = None,
 ) -> BuildResult:
     """Write the curated table, export it as header-less CSV, and register it.
 
     The table is computed once; the export is read back from curated storage
-    and re-sorted (a multi-file scan does not keep order).  The final row
-    count is observed during the write, above the sort.
+    and re-sorted (a multi-file scan does not keep order).  Row counts are
+    observed during the write above the sort, because the sort's sampling
+    pass would run anything below it a second time.  Helper columns whose
+    names start with ``_`` feed the metrics and are not stored.
     """
     relative = CURATED_TABLES[name]
     path = layout.curated_path(relative)
-    final = Observation(f"final_{name}")
-    files.write_curated(df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
-                        .observe(final, F.count(F.lit(1)).alias("rows")), path, layout.fmt)
+    final = Observation(f"final_{name}_{uuid.uuid4().hex[:8]}")
+    extra = [c.alias(k) for k, c in (metrics or {}).items()]
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
+    observed = ordered.observe(final, F.count(F.lit(1)).alias("final"), *extra)
+    files.write_curated(observed.drop(*[c for c in df.columns if c.startswith("_")]), path, layout.fmt)
     stored = files.read_curated(spark, path, layout.fmt)
     files.write_csv(stored, layout.presentation_path(relative), sort_by=sort_by)
     if register is not None:
         catalog.register_external(spark, CURATED_DATABASE, name, path, layout.fmt, replace=register == "replace")
-    rows = int(final.get["rows"])
-    return BuildResult(name, path, rows, {"final": rows})
+    counts = {k: int(v) for k, v in final.get.items()}
+    return BuildResult(name, path, counts["final"], counts)
 
 
 def build_cases_deaths(
@@ -254,18 +260,20 @@ def build_cases_deaths(
     """Build, store, export and (re-)register the cases and deaths table.
 
     Row counts after filter, pivot and lookup are observed while the table is
-    written, so monitoring costs no extra pass over the feed.
+    written, so monitoring costs no extra pass over the feed.  The filter
+    count is taken below the aggregation; groups and joined rows are counted
+    on the written rows, where ``_copy`` numbers a group's lookup matches.
     """
-    filtered, pivoted, joined = (Observation(f"cases_{s}") for s in ("filtered", "pivoted", "joined"))
+    filtered = Observation(f"cases_filtered_{uuid.uuid4().hex[:8]}")
     kept = european_cases(feeds.cases(), continent).observe(filtered, F.count(F.lit(1)).alias("n"))
-    wide = pivot_cases(kept).observe(pivoted, F.count(F.lit(1)).alias("n"))
-    coded = lookup_by_name(wide, feeds.countries(), ["country_code_2_digit"]).observe(
-        joined, F.count(F.lit(1)).alias("n"))
-    table = coded.select(*schemas.CASES_DEATHS_COLUMNS[:-1], X.load_date(run_date).alias("creat_dt"))
-    result = _store(spark, table, "cases_deaths", layout, ["reported_date", "country"], "replace")
-    result.stage_counts.update({
-        "filtered": int(filtered.get["n"]), "pivoted": int(pivoted.get["n"]), "joined": int(joined.get["n"]),
-    })
+    codes = feeds.countries().select("country", "country_code_2_digit").withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("country").orderBy("country_code_2_digit")))
+    coded = lookup(pivot_cases(kept), codes, "country")
+    table = coded.select(*schemas.CASES_DEATHS_COLUMNS[:-1], X.load_date(run_date).alias("creat_dt"), "_copy")
+    metrics = {"pivoted": F.count(F.when(F.coalesce(F.col("_copy"), F.lit(1)) == 1, 1)),
+               "joined": F.count(F.lit(1))}
+    result = _store(spark, table, "cases_deaths", layout, ["reported_date", "country"], "replace", metrics)
+    result.stage_counts["filtered"] = int(filtered.get["n"])
     return result
 
 
