@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from epicurate import functions as X
 from epicurate import schemas
-from epicurate.config import Layout, today_utc
+from epicurate.config import Layout, new_work_dir, today_utc
 from epicurate.operators.lookup import lookup, lookup_by_code, lookup_by_name
 from epicurate.operators.reshape import pivot_sum, sanitize_names
 from epicurate.operators.weeks import attach_week_bounds
@@ -303,9 +303,8 @@ def register_curated(spark: SparkSession, layout: Layout) -> DataFrame:
     counts = []
     for name, relative in CURATED_TABLES.items():
         full = catalog.register_external(spark, CURATED_DATABASE, name, layout.curated_path(relative), layout.fmt)
-        counts.append(spark.table(full).select(F.lit(name).alias("table_name"),
-                                               F.count(F.lit(1)).alias("row_count")).groupBy("table_name")
-                      .agg(F.sum("row_count").alias("row_count")))
+        counts.append(spark.table(full).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
     out = counts[0]
     for df in counts[1:]:
         out = out.unionByName(df)
@@ -498,3 +497,49 @@ UNION ALL SELECT 'final', COUNT(*) FROM joined
 DISTINCT_CASE_COUNTRY_CODES_SQL = (
     "SELECT DISTINCT country_code_2_digit FROM (" + CASES_DEATHS_SQL + ")"
 )
+
+
+# --------------------------------------------------------------------------
+# extra copies and catalog registration of the curated tables
+
+MANAGED_DATABASE = "cvd_presentation"
+
+
+def save_cases_deaths_formats(
+    spark: SparkSession, table: DataFrame, parquet_path: str, managed_name: str
+) -> DataFrame:
+    """Replace a plain Parquet copy and a managed catalog copy of the cases
+    table; returns the managed copy read back by name."""
+    files.write_parquet(table, parquet_path)
+    catalog.save_managed(spark.read.parquet(parquet_path), managed_name)
+    return spark.table(managed_name)
+
+
+def save_cases_deaths_formats_query(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "cases_formats")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {MANAGED_DATABASE} LOCATION '{work}/warehouse'")
+    return save_cases_deaths_formats(
+        spark, cases_deaths_query(spark, root), f"{work}/parquet/cases_deaths", f"{MANAGED_DATABASE}.cases_deaths")
+
+
+def register_curated_tables_query(spark: SparkSession, root: str) -> DataFrame:
+    """Build the five curated tables into a fresh layout and register them by name."""
+    feeds, layout = Feeds(spark, root), Layout.under(new_work_dir(spark, "curated_tables"))
+    build_cases_deaths(spark, feeds, layout, today_utc())
+    build_hospital(spark, feeds, layout)
+    build_testing(spark, feeds, layout)
+    build_population(spark, feeds, layout)
+    register_curated(spark, layout)
+    return register_curated(spark, layout)
+
+
+SAVE_CASES_DEATHS_FORMATS_SQL = CASES_DEATHS_SQL
+
+REGISTER_CURATED_TABLES_SQL = """
+SELECT 'cases_deaths' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({cases})
+UNION ALL SELECT 'hospital_admissions_daily', COUNT(*) FROM ({hospital})
+UNION ALL SELECT 'hospital_admissions_weekly', COUNT(*) FROM ({weekly})
+UNION ALL SELECT 'testing', COUNT(*) FROM ({testing})
+UNION ALL SELECT 'population_by_age', COUNT(*) FROM ({population})
+""".format(cases=CASES_DEATHS_SQL, hospital=HOSPITAL_DAILY_SQL, weekly=HOSPITAL_WEEKLY_SQL,
+           testing=TESTING_WEEKLY_SQL, population=POPULATION_BY_AGE_SQL)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Options that keep text exactly as it is when written as delimited text:
 # Spark's CSV writer trims surrounding spaces unless told not to.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV dialect of the exports: double-quote quoting, quotes doubled inside.
+CSV_DIALECT = {**KEEP_SPACES, "quote": '"', "escape": '"'}
 
 
 def _sorted(df: DataFrame, sort_by: Sequence[str] | None) -> DataFrame:
@@ -55,7 +57,7 @@ def write_csv(
     out = _sorted(df, sort_by)
     if single_file:
         out = out.coalesce(1)
-    writer = out.write.mode("overwrite").options(**KEEP_SPACES).option("header", header).option("sep", sep)
+    writer = out.write.mode("overwrite").options(**CSV_DIALECT).option("header", header).option("sep", sep)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)

@@ -14,7 +14,14 @@ from pyspark.sql import types as T
 
 from epicurate import schemas
 
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Unquoted empty fields read as NULL, quoted empty fields ("") as empty text.
+# Spark compares each field with nullValue, whose default is the empty string,
+# so it is set to a character that does not occur in text to keep the two apart.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000"}
+
+# CSV dialect of the feeds: double-quote quoting with doubled quotes inside
+# quoted fields, surrounding spaces kept.
+CSV_DIALECT = {**KEEP_SPACES, "quote": '"', "escape": '"'}
 
 
 def read_csv_typed(
@@ -32,7 +39,7 @@ def read_csv_typed(
     """
     return (
         spark.read.schema(schema)
-        .options(**KEEP_SPACES)
+        .options(**(CSV_DIALECT if sep == "," else KEEP_SPACES))
         .option("header", header)
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
@@ -43,13 +50,13 @@ def read_csv_typed(
 
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headed CSV with every column read as text, names from the header."""
-    return spark.read.options(**KEEP_SPACES).option("header", True).option("sep", sep).csv(path)
+    return spark.read.options(**CSV_DIALECT).option("header", True).option("sep", sep).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headed CSV with column types inferred from the data (an extra pass)."""
     return (
-        spark.read.options(**KEEP_SPACES).option("header", True).option("sep", sep)
+        spark.read.options(**CSV_DIALECT).option("header", True).option("sep", sep)
         .option("inferSchema", True).csv(path)
     )
 
