@@ -119,3 +119,7 @@ AGE_BANDS = ["Y0_14", "Y15_24", "Y25_49", "Y50_64", "Y65_79", "Y80_MAX"]
 POPULATION_BY_AGE_COLUMNS = ["country", "country_code_2_digit", "country_code_3_digit"] + [
     "age_group_" + b[1:] for b in AGE_BANDS
 ]
+
+# The feeds as they arrive, with the arrival time of each row.
+CASES_FEED_ARRIVING = T.StructType(CASES_FEED.fields + [T.StructField("published_at", T.TimestampType(), True)])
+HOSPITAL_FEED_ARRIVING = T.StructType(HOSPITAL_FEED.fields + [T.StructField("published_at", T.TimestampType(), True)])
