@@ -42,29 +42,31 @@ def country_week_overview(
 ) -> DataFrame:
     """Weekly cases and deaths beside national testing per known country.
 
-    Each side is aggregated to (country, ISO year_week) on its own, then the
-    two are joined; weeks found on only one side keep NULLs for the other.
+    Both feeds are reduced to their contributions per (country, ISO
+    year_week), stacked, and summed in one aggregation: one shuffle of
+    partial sums, and a week found on only one side keeps NULLs for the other.
     """
     known = _known_countries(countries)
     week_of_day = calendar.select("date", "year_week")
-    case_side = (
-        lookup(cases.where(F.col("date").isNotNull()), week_of_day, "date", how="inner")
-        .groupBy("country", "year_week").agg(*_cases_and_deaths())
-        .join(known, "country", "left_semi")
+    case_rows = lookup(cases.where(F.col("date").isNotNull()), week_of_day, "date", how="inner").select(
+        "country", "year_week",
+        F.when(F.col("indicator") == F.lit(X.CONFIRMED_CASES), F.col("daily_count")).cast("bigint").alias("c"),
+        F.when(F.col("indicator") == F.lit(X.DEATHS), F.col("daily_count")).cast("bigint").alias("d"),
+        F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("t"),
     )
     week_key = (X.week_label_year("year_week").cast("long") * 100 + X.week_label_week("year_week")).try_cast("int")
     tests = F.trim(F.col("tests_done"))
-    tests_value = F.when(tests.rlike("^[0-9]+$"), tests.try_cast("bigint"))
-    test_side = (
-        testing.where(F.col("level") == "national")
-        .select("country", week_key.alias("year_week"), "new_cases", tests_value.alias("_tests"))
-        .where(F.col("year_week").isNotNull())
-        .groupBy("country", "year_week")
-        .agg(F.sum("new_cases").alias("new_cases"), F.sum("_tests").alias("tests_done"))
-        .join(known, "country", "left_semi")
+    test_rows = testing.where(F.col("level") == "national").select(
+        "country", week_key.alias("year_week"),
+        F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("d"),
+        F.col("new_cases").cast("bigint").alias("n"),
+        F.when(tests.rlike("^[0-9]+$"), tests.try_cast("bigint")).alias("t"),
+    ).where(F.col("year_week").isNotNull())
+    stacked = case_rows.unionByName(test_rows).join(known, "country", "left_semi")
+    return stacked.groupBy("country", "year_week").agg(
+        F.sum("c").alias("confirmed_cases"), F.sum("d").alias("deaths"),
+        F.sum("n").alias("new_cases"), F.sum("t").alias("tests_done"),
     )
-    return case_side.join(test_side, ["country", "year_week"], "full").select(
-        "country", "year_week", "confirmed_cases", "deaths", "new_cases", "tests_done")
 
 
 def continent_daily_totals(cases: DataFrame, countries: DataFrame) -> DataFrame:
@@ -84,25 +86,28 @@ def continent_daily_totals(cases: DataFrame, countries: DataFrame) -> DataFrame:
 
 def hospital_vs_cases_daily(cases: DataFrame, hospital: DataFrame) -> DataFrame:
     """Cases and deaths beside hospital and ICU occupancy per country and day,
-    all sources summed.  A NULL country forms its own key."""
-    case_side = (
-        cases.where(F.col("date").isNotNull() & F.col("indicator").isin(X.CONFIRMED_CASES, X.DEATHS))
-        .groupBy("country", "date").agg(*_cases_and_deaths())
+    all sources summed.
+
+    Both feeds' contributions are stacked and summed in one aggregation, so
+    there is one shuffle of partial sums and no join; a NULL country forms
+    its own key.
+    """
+    case_rows = cases.where(
+        F.col("date").isNotNull() & F.col("indicator").isin(X.CONFIRMED_CASES, X.DEATHS)
+    ).select(
+        "country", "date",
+        F.when(F.col("indicator") == F.lit(X.CONFIRMED_CASES), F.col("daily_count")).cast("bigint").alias("c"),
+        F.when(F.col("indicator") == F.lit(X.DEATHS), F.col("daily_count")).cast("bigint").alias("d"),
+        F.lit(None).cast("double").alias("h"), F.lit(None).cast("double").alias("i"),
     )
-    hosp_side = (
-        hospital.where(F.col("date").isNotNull() & F.col("indicator").isin(X.DAILY_INDICATORS))
-        .groupBy(F.col("country").alias("_hc"), F.col("date").alias("_hd"))
-        .agg(
-            F.sum(F.when(F.col("indicator") == "Daily hospital occupancy", F.col("value"))).alias("hospital_occupancy"),
-            F.sum(F.when(F.col("indicator") == "Daily ICU occupancy", F.col("value"))).alias("icu_occupancy"),
-        )
+    hosp_rows = hospital.where(F.col("date").isNotNull() & F.col("indicator").isin(X.DAILY_INDICATORS)).select(
+        "country", "date", F.lit(None).cast("bigint").alias("c"), F.lit(None).cast("bigint").alias("d"),
+        F.when(F.col("indicator") == "Daily hospital occupancy", F.col("value")).alias("h"),
+        F.when(F.col("indicator") == "Daily ICU occupancy", F.col("value")).alias("i"),
     )
-    joined = case_side.join(
-        hosp_side, F.col("country").eqNullSafe(F.col("_hc")) & (F.col("date") == F.col("_hd")), "full")
-    return joined.select(
-        F.when(F.col("date").isNotNull(), F.col("country")).otherwise(F.col("_hc")).alias("country"),
-        F.coalesce("date", "_hd").alias("date"),
-        "confirmed_cases", "deaths", "hospital_occupancy", "icu_occupancy",
+    return case_rows.unionByName(hosp_rows).groupBy("country", "date").agg(
+        F.sum("c").alias("confirmed_cases"), F.sum("d").alias("deaths"),
+        F.sum("h").alias("hospital_occupancy"), F.sum("i").alias("icu_occupancy"),
     )
 
 

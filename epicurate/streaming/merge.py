@@ -20,7 +20,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,18 +71,15 @@ class DailyCasesTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/loads")
-        except AnalysisException:
-            return None
+    def _log(self) -> DataFrame:
+        # An empty log is created on first use ("ignore" leaves an existing one).
+        path = f"{self.root}/loads"
+        self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(path)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
     def _state(self, days: list[_dt.date]) -> tuple[int, set[_dt.date]]:
         """Committed version and which of ``days`` are already loaded."""
-        log = self._log()
-        if log is None:
-            return 0, set()
-        row = log.agg(
+        row = self._log().agg(
             F.max("version").alias("v"),
             F.collect_set(F.when(F.col("day").isin(days), F.col("day"))).alias("done"),
         ).first()
@@ -109,8 +105,7 @@ class DailyCasesTable:
         return target
 
     def loaded_days(self) -> DataFrame:
-        log = self._log()
-        return log.select("day").distinct() if log is not None else self.spark.createDataFrame([], "day date")
+        return self._log().select("day").distinct()
 
     def current(self, countries: DataFrame) -> DataFrame:
         """The table as of the last committed load, with lookup codes."""
