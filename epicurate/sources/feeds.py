@@ -90,3 +90,21 @@ class Feeds:
 
     def calendar(self) -> DataFrame:
         return self.table("calendar_days")
+
+
+@dataclass(frozen=True)
+class FrameFeeds(Feeds):
+    """Feeds given directly as DataFrames (for callers that already hold them)."""
+
+    frames: dict = None
+
+    def table(self, name: str, extra: tuple[str, ...] = ()) -> DataFrame:
+        return self.frames[name]
+
+    def text_table(self, name: str) -> DataFrame:
+        df = self.frames[name]
+        return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+    @staticmethod
+    def of(spark: SparkSession, **frames: DataFrame) -> "FrameFeeds":
+        return FrameFeeds(spark, "", "frames", frames)
