@@ -1,8 +1,7 @@
 """Validity intervals: what is in force on each day, and totals within windows.
 
-Windows are never joined to facts pair by pair.  ``in_force_per_day`` expands
-each interval into its days once (a generator, no join) and counts distinct
-values per day.  ``window_totals`` answers "sum of a daily series over
+Windows are never joined to facts pair by pair.  ``in_force_per_day`` sweeps
+over the days where coverage changes and expands only its output to days.  ``window_totals`` answers "sum of a daily series over
 [start, end]" with prefix sums: the series is first aggregated to one row per
 key and day, laid on a dense per-key day grid (its size is bounded by keys x
 days, independent of the number of facts), and each window then costs two
@@ -38,6 +37,15 @@ def in_force_per_day(
 
     An open interval runs to ``last_day``.  Repeated rows and overlapping
     intervals of the same value count once.
+
+    The count is a sweep over change points rather than an expansion of every
+    interval: coverage deltas (+1 on the first day, -1 after the last) are
+    summed per (key, value, day); a running sum per (key, value) gives the
+    stretches where the value is in force; their starts and ends become
+    deltas per (key, day), whose running sum is the number in force.  Every
+    window partition therefore holds at most one row per change day of one
+    key, however many rows a hot key has, and only the output itself is
+    expanded to days.
     """
     lo, hi = F.lit(first_day), F.lit(last_day)
     clipped = valid_intervals(df, start, end).select(
@@ -45,9 +53,34 @@ def in_force_per_day(
         F.greatest(F.col(start), lo).alias("_from"),
         F.least(F.coalesce(F.col(end), hi), hi).alias("_to"),
     ).where(F.col("_from") <= F.col("_to"))
-    # Exact repeats are removed before expansion so each is expanded once.
-    days = clipped.distinct().select(key, value, F.explode(F.sequence("_from", "_to")).alias("date"))
-    return days.groupBy(key, "date").agg(F.count_distinct(value).cast("int").alias(name))
+    edges = clipped.select(key, value, F.explode(F.array(
+        F.struct(F.col("_from").alias("date"), F.lit(1).alias("delta")),
+        F.struct(F.date_add("_to", 1).alias("date"), F.lit(-1).alias("delta")),
+    )).alias("_e")).select(key, value, "_e.date", "_e.delta")
+    per_value = edges.groupBy(key, value, "date").agg(F.sum("delta").alias("delta"))
+    by_value = Window.partitionBy(key, value).orderBy("date")
+    coverage = per_value.select(
+        key, value, "date",
+        F.sum("delta").over(by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cover"),
+        F.lead("date").over(by_value).alias("_next"),
+    ).where(F.col("_cover") > 0)
+    # A stretch of a NULL value keeps its day present but adds nothing to the count.
+    weight = F.when(F.col(value).isNotNull(), 1).otherwise(0)
+    stretch_edges = coverage.select(key, F.explode(F.array(
+        F.struct(F.col("date").alias("date"), weight.alias("dn"), F.lit(1).alias("dp")),
+        F.struct(F.col("_next").alias("date"), (-weight).alias("dn"), F.lit(-1).alias("dp")),
+    )).alias("_e")).select(key, "_e.date", "_e.dn", "_e.dp")
+    per_key = stretch_edges.groupBy(key, "date").agg(F.sum("dn").alias("dn"), F.sum("dp").alias("dp"))
+    by_key = Window.partitionBy(key).orderBy("date")
+    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = per_key.select(
+        key, "date",
+        F.sum("dn").over(running).alias("_n"),
+        F.sum("dp").over(running).alias("_p"),
+        F.lead("date").over(by_key).alias("_next"),
+    ).where(F.col("_p") > 0)
+    days = F.explode(F.sequence(F.col("date"), F.date_sub("_next", 1))).alias("date")
+    return counts.select(key, days, F.col("_n").cast("int").alias(name))
 
 
 def prefix_grid(daily: DataFrame, key: str, value: str) -> DataFrame:
