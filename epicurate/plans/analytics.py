@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicurate import functions as X
@@ -224,6 +224,54 @@ def cases_daily_watermarked(cases: DataFrame, max_delay_days: int = 7, continent
     ).agg(*_cases_and_deaths())
 
 
+def cases_rate_14_day(cases: DataFrame) -> DataFrame:
+    """14-day confirmed cases per 100,000 per country and day, recomputed from
+    the daily counts, beside the mean of the feed's own ``rate_14_day``.
+
+    Counts are summed per (country, day) over all sources first; the rolling
+    sum then runs over each country's days (a range of 14 calendar days), so
+    a window partition holds one row per reported day of one country however
+    many rows the feed sends for it.  The population is the feed's largest
+    figure for the country and day; a zero or missing population gives NULL.
+    """
+    confirmed = cases.where(
+        (F.col("indicator") == F.lit(X.CONFIRMED_CASES)) & F.col("date").isNotNull() & F.col("country").isNotNull())
+    per_day = confirmed.groupBy("country", "date").agg(
+        F.sum("daily_count").alias("_cases"), F.max("population").alias("_population"),
+        F.avg("rate_14_day").alias("feed_rate_14_day"),
+    )
+    last_14 = Window.partitionBy("country").orderBy(F.unix_date("date")).rangeBetween(-13, 0)
+    cases_14 = F.sum("_cases").over(last_14)
+    return per_day.select(
+        "country", "date", cases_14.alias("cases_14_day"),
+        F.try_divide(cases_14.cast("double") * F.lit(100000.0), F.col("_population").cast("double"))
+        .alias("rate_14_day"),
+        "feed_rate_14_day",
+    )
+
+
+def weekly_positivity(testing: DataFrame) -> DataFrame:
+    """National test positivity per country and ISO week, recomputed as
+    100 * new cases / tests done from the summed returns, beside the mean of
+    the feed's own ``positivity_rate``.  Tests count only where their text,
+    trimmed of spaces, is digits only; no tests gives NULL positivity."""
+    week_key = (X.week_label_year("year_week").cast("long") * 100 + X.week_label_week("year_week")).try_cast("int")
+    tests = F.trim(F.col("tests_done"))
+    weekly = (
+        testing.where(F.col("level") == "national")
+        .select("country", week_key.alias("year_week"), "new_cases",
+                F.when(tests.rlike("^[0-9]+$"), tests.try_cast("bigint")).alias("_tests"), "positivity_rate")
+        .where(F.col("year_week").isNotNull())
+        .groupBy("country", "year_week")
+        .agg(F.sum("new_cases").alias("new_cases"), F.sum("_tests").alias("tests_done"),
+             F.avg("positivity_rate").alias("feed_positivity_rate"))
+    )
+    positivity = F.when(F.col("tests_done") > 0,
+                        F.col("new_cases").cast("double") * F.lit(100.0) / F.col("tests_done").cast("double"))
+    return weekly.select("country", "year_week", "new_cases", "tests_done", positivity.alias("positivity_rate"),
+                         "feed_positivity_rate")
+
+
 # --------------------------------------------------------------------------
 # registered queries
 
@@ -278,6 +326,14 @@ def cases_daily_watermarked_query(spark: SparkSession, root: str) -> DataFrame:
     return cases_daily_watermarked(read_table(spark, root, "case_reports"))
 
 
+def cases_rate_14_day_query(spark: SparkSession, root: str) -> DataFrame:
+    return cases_rate_14_day(Feeds(spark, root).cases())
+
+
+def weekly_positivity_query(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_positivity(Feeds(spark, root).table("testing_reports"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 
@@ -412,3 +468,31 @@ WHERE continent = 'Europe' AND country_code IS NOT NULL AND date IS NOT NULL
   AND CAST(timezone('UTC', published_at) AS DATE) - date <= 7
 GROUP BY country, country_code, population, source, date
 """
+
+CASES_RATE_14_DAY_SQL = """
+WITH d AS (
+  SELECT country, date, SUM(daily_count) AS cases, MAX(population) AS population,
+         AVG(rate_14_day) AS feed_rate_14_day
+  FROM case_reports
+  WHERE indicator = 'confirmed cases' AND date IS NOT NULL AND country IS NOT NULL
+  GROUP BY country, date)
+SELECT country, date, CAST(SUM(cases) OVER w AS BIGINT) AS cases_14_day,
+       CAST(SUM(cases) OVER w AS DOUBLE) * 100000.0 / CAST(NULLIF(population, 0) AS DOUBLE) AS rate_14_day,
+       feed_rate_14_day
+FROM d
+WINDOW w AS (PARTITION BY country ORDER BY date RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+WEEKLY_POSITIVITY_SQL = """
+WITH t AS (
+  SELECT country, """ + _WEEK_KEY_SQL + """ AS year_week, new_cases,
+         CASE WHEN regexp_full_match(trim(tests_done, ' '), '[0-9]+')
+              THEN TRY_CAST(trim(tests_done, ' ') AS BIGINT) END AS tests, positivity_rate
+  FROM testing_reports WHERE level = 'national')
+SELECT country, year_week, CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(tests) AS BIGINT) AS tests_done,
+       CASE WHEN SUM(tests) > 0 THEN CAST(SUM(new_cases) AS DOUBLE) * 100.0 / CAST(SUM(tests) AS DOUBLE) END
+         AS positivity_rate,
+       AVG(positivity_rate) AS feed_positivity_rate
+FROM t WHERE year_week IS NOT NULL
+GROUP BY country, year_week
+"""
