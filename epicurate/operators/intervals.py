@@ -115,7 +115,7 @@ def window_totals(
     """
     grid = prefix_grid(daily, key, value)
     span = daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    clamped = lookup(windows, span, key, max_rows=None).withColumns({
+    clamped = lookup(windows, span, key).withColumns({
         "_from": F.greatest(F.col(start), F.col("_lo")),
         "_to": F.least(F.col(end), F.col("_hi")),
     })
@@ -123,10 +123,9 @@ def window_totals(
     before = grid.select(F.col(key).alias("_k2"), F.col("date").alias("_d2"), "before_total", "before_days")
     nonempty = F.col("_from") <= F.col("_to")
     joined = (
-        lookup(clamped, upto, (F.col(key) == F.col("_k1")) & (F.col("_to") == F.col("_d1")) & nonempty,
-               max_rows=None)
+        lookup(clamped, upto, (F.col(key) == F.col("_k1")) & (F.col("_to") == F.col("_d1")) & nonempty)
         .transform(lambda d: lookup(d, before, (F.col(key) == F.col("_k2")) & (F.col("_from") == F.col("_d2"))
-                                    & nonempty, max_rows=None))
+                                    & nonempty))
     )
     days = F.coalesce(F.col("upto_days") - F.col("before_days"), F.lit(0)).cast("bigint")
     total = F.when(days > 0, F.col("upto_total") - F.col("before_total")).cast("bigint")

@@ -1,10 +1,15 @@
 """Left lookups from a fact table to a small dimension.
 
-A dimension is broadcast only after its row count has been checked against
-a bound; beyond the bound the join is left to Spark's shuffled strategies
-(with adaptive execution free to switch at run time).  Lookup keys are not
-deduplicated: a key listed k times yields k matches, as the reporting jobs
-require.  NULL keys never match.
+By default the join strategy is Spark's size-checked choice: the planner
+broadcasts a side whose measured size (file sizes for scans, estimates for
+derived tables) is under ``spark.sql.autoBroadcastJoinThreshold``, adaptive
+execution re-checks the actual size at run time, and anything larger is
+joined by shuffling both sides.  This costs no extra job.  Callers that want
+an explicit guarantee pass ``max_rows``: the dimension is then broadcast
+only after its row count has been checked against that bound.
+
+Lookup keys are not deduplicated: a key listed k times yields k matches, as
+the reporting jobs require.  NULL keys never match.
 """
 
 from __future__ import annotations
@@ -32,14 +37,12 @@ def lookup(
     dim: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "left",
-    max_rows: int | None = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``on``; the dimension is broadcast when small.
+    """Join ``fact`` to ``dim`` on ``on``.
 
-    With ``max_rows=None`` no hint is given and the strategy is left to Spark:
-    adaptive execution measures the materialized side and broadcasts it only
-    if it is small.  This suits derived dimensions whose size can only be
-    known by computing them.
+    With ``max_rows=None`` Spark's size check picks the strategy; with a
+    bound, ``dim`` is broadcast if a count shows it has at most that many rows.
     """
     return fact.join(dim if max_rows is None else bounded_broadcast(dim, max_rows), on, how)
 

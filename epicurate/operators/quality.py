@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurate.operators.lookup import bounded_broadcast
-
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct full rows that occur more than once, with their number of copies."""
@@ -62,7 +60,7 @@ def unmatched_keys(df: DataFrame, key: str, dim: DataFrame, dim_key: str, name:
     with their row counts.  The fact is counted per key before the anti join,
     so the join sees one row per distinct key."""
     counted = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    known = bounded_broadcast(dim.select(F.col(dim_key).alias("_known")).where(F.col("_known").isNotNull()).distinct())
+    known = dim.select(F.col(dim_key).alias("_known")).where(F.col("_known").isNotNull()).distinct()
     return counted.join(known, counted[key] == known["_known"], "left_anti")
 
 

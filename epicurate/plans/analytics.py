@@ -18,7 +18,7 @@ from epicurate import functions as X
 from epicurate import schemas
 from epicurate.config import PERIOD_END, PERIOD_START, read_table, today_utc
 from epicurate.operators.intervals import in_force_per_day, valid_intervals, window_totals
-from epicurate.operators.lookup import bounded_broadcast, lookup
+from epicurate.operators.lookup import lookup
 from epicurate.plans.curated import european_cases
 from epicurate.sources.feeds import Feeds
 
@@ -31,7 +31,7 @@ def _cases_and_deaths() -> list:
 
 
 def _known_countries(countries: DataFrame) -> DataFrame:
-    return bounded_broadcast(countries.select("country").where(F.col("country").isNotNull()).distinct())
+    return countries.select("country").where(F.col("country").isNotNull()).distinct()
 
 
 # --------------------------------------------------------------------------

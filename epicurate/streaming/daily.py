@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epicurate import functions as X
 from epicurate import schemas
-from epicurate.operators.lookup import bounded_broadcast, lookup_by_name
+from epicurate.operators.lookup import lookup_by_name
 from epicurate.operators.reshape import sanitize_names
 from epicurate.plans.curated import european_cases
 from epicurate.streaming.totals import current_totals, read_feed_stream, start_totals
@@ -59,12 +59,12 @@ def start_hospital_stream(
 ) -> StreamingQuery:
     """Keep daily hospital and ICU occupancy totals current.
 
-    Each arriving row is joined to the (broadcast, size-checked) lookup before
+    Each arriving row is joined to the (small, static) lookup before
     summing, so a name listed k times counts k times, as in the batch build.
     """
     feed = read_feed_stream(spark, source, schemas.HOSPITAL_FEED_ARRIVING, files_per_batch)
     daily = feed.where(F.col("indicator").isin(X.DAILY_INDICATORS))
-    dim = bounded_broadcast(countries.select("country", "country_code_2_digit", "country_code_3_digit", "population"))
+    dim = countries.select("country", "country_code_2_digit", "country_code_3_digit", "population")
     enriched = daily.join(dim, "country", "left").withColumnRenamed("date", "reported_date")
     sums = [F.sum(F.when(F.col("indicator") == F.lit(v), F.col("value"))).alias(v.replace(" ", "_"))
             for v in sorted(X.DAILY_INDICATORS)]
