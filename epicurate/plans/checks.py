@@ -180,7 +180,7 @@ def calendar_iso_week_bounds_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_week_count_query(spark: SparkSession, root: str) -> DataFrame:
-    return weeks.week_count(Feeds(spark, root).calendar())
+    return weeks.week_count_sql(spark, Feeds(spark, root).calendar())
 
 
 # --------------------------------------------------------------------------
