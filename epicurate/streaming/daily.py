@@ -27,7 +27,12 @@ HOSPITAL_VALUES = ["Daily_ICU_occupancy", "Daily_hospital_occupancy"]
 
 
 def start_cases_stream(
-    spark: SparkSession, source: str, state_root: str, files_per_batch: int | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    state_root: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep per-group case and death totals current from the feed under ``source``."""
     kept = european_cases(read_feed_stream(spark, source, schemas.CASES_FEED_ARRIVING, files_per_batch)).select(
@@ -37,7 +42,7 @@ def start_cases_stream(
         F.sum(F.when(F.col("indicator") == F.lit(X.CONFIRMED_CASES), F.col("daily_count"))).alias("confirmed_cases"),
         F.sum(F.when(F.col("indicator") == F.lit(X.DEATHS), F.col("daily_count"))).alias("deaths"),
     ]
-    return start_totals(kept, CASES_KEYS, sums, state_root, available_now)
+    return start_totals(kept, CASES_KEYS, sums, state_root, available_now, compact_every=compact_every)
 
 
 def current_cases_deaths(
@@ -56,6 +61,7 @@ def start_hospital_stream(
     state_root: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep daily hospital and ICU occupancy totals current.
 
@@ -68,7 +74,7 @@ def start_hospital_stream(
     enriched = daily.join(dim, "country", "left").withColumnRenamed("date", "reported_date")
     sums = [F.sum(F.when(F.col("indicator") == F.lit(v), F.col("value"))).alias(v.replace(" ", "_"))
             for v in sorted(X.DAILY_INDICATORS)]
-    return start_totals(enriched, HOSPITAL_KEYS, sums, state_root, available_now)
+    return start_totals(enriched, HOSPITAL_KEYS, sums, state_root, available_now, compact_every=compact_every)
 
 
 def current_hospital_daily(spark: SparkSession, state_root: str) -> DataFrame:

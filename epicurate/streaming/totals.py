@@ -34,34 +34,74 @@ def read_feed_stream(
 
 def start_totals(
     stream: DataFrame,
-    keys: Sequence[str | Column],
+    keys: Sequence[str],
     aggregates: Sequence[Column],
     state_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Start maintaining ``aggregates`` per ``keys`` under ``state_root``.
 
     ``available_now`` processes what has arrived and stops; otherwise the query
-    runs continuously with ``processing_time`` triggers.
+    runs continuously with ``processing_time`` triggers.  Every
+    ``compact_every`` batches the current totals are written out in full, so
+    reading the table scans one compaction plus the batches after it rather
+    than the whole change log.
     """
     changes = f"{state_root}/changes"
+    grouped = stream.groupBy(*keys).agg(*aggregates)
+    values = [c for c in grouped.columns if c not in keys]
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact_totals(batch.sparkSession, state_root, keys, values, batch_id)
 
     writer = (
-        stream.groupBy(*keys).agg(*aggregates)
-        .writeStream.outputMode("update")
+        grouped.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", f"{state_root}/checkpoint")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def current_totals(spark: SparkSession, state_root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest totals of every group written so far (NULL keys group together)."""
-    log = spark.read.parquet(f"{state_root}/changes")
+def _latest_compaction(spark: SparkSession, state_root: str) -> int | None:
+    root = f"{state_root}/compacted"
+    # An empty marker folder makes the root exist; names starting with "_" are not read as data.
+    spark.createDataFrame([], "upto int").write.mode("ignore").parquet(f"{root}/_root")
+    return spark.read.schema("upto int").parquet(root).agg(F.max("upto")).first()[0]
+
+
+def _log(spark: SparkSession, state_root: str, upto: int | None) -> DataFrame:
+    """Compaction ``upto`` (if any) and the change batches after it."""
+    changes = spark.read.parquet(f"{state_root}/changes")
+    if upto is None:
+        return changes
+    base = spark.read.parquet(f"{state_root}/compacted/upto={upto}").withColumn("batch", F.lit(upto))
+    return base.unionByName(changes.where(F.col("batch") > upto))
+
+
+def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("_v")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def compact_totals(
+    spark: SparkSession, state_root: str, keys: Sequence[str], values: Sequence[str], upto: int
+) -> None:
+    """Write the totals as of batch ``upto`` in full (rewriting the same folder
+    if the batch is replayed)."""
+    previous = _latest_compaction(spark, state_root)
+    previous = previous if previous is not None and previous < upto else None
+    log = _log(spark, state_root, previous).where(F.col("batch") <= upto)
+    _latest(log, keys, values).write.mode("overwrite").parquet(f"{state_root}/compacted/upto={upto}")
+
+
+def current_totals(spark: SparkSession, state_root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Latest totals of every group written so far (NULL keys group together)."""
+    return _latest(_log(spark, state_root, _latest_compaction(spark, state_root)), keys, values)

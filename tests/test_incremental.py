@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 import fixtures as fx
 from compare import normalize
 
@@ -42,13 +44,15 @@ def _rows(df):
     return normalize([tuple(r) for r in df.collect()])
 
 
-def test_cases_stream_survives_restarts(spark, scratch_dir):
+@pytest.mark.parametrize("compact_every", [50, 1, 2])
+def test_cases_stream_survives_restarts(spark, scratch_dir, compact_every):
     work = os.path.join(scratch_dir, f"stream-{uuid.uuid4().hex[:8]}")
     feed = _feed(spark).orderBy("published_at").collect()
     schema = _feed(spark).schema
     for i, chunk in enumerate([feed[:3], feed[3:6], feed[6:]]):
-        spark.createDataFrame(chunk, schema).write.parquet(f"{work}/source/chunk-{i}")
-        daily.start_cases_stream(spark, f"{work}/source/*", f"{work}/state", files_per_batch=1).awaitTermination()
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{work}/source/chunk-{i}")
+        daily.start_cases_stream(spark, f"{work}/source/*", f"{work}/state", files_per_batch=1,
+                                 compact_every=compact_every).awaitTermination()
     got = daily.current_cases_deaths(spark, f"{work}/state", fx.lookup(spark), RUN)
     want = curated.cases_deaths(_feed(spark), fx.lookup(spark), RUN)
     assert _rows(got) == _rows(want)
