@@ -83,6 +83,44 @@ def in_force_per_day(
     return counts.select(key, days, F.col("_n").cast("int").alias(name))
 
 
+def in_force_spans(
+    df: DataFrame, key: str, value: str, start: str, end: str, open_end: _dt.date
+) -> DataFrame:
+    """Maximal stretches of days in which each (key, value) is in force.
+
+    Overlapping, adjacent and repeated intervals merge; an open interval runs
+    to ``open_end``.  Coverage deltas are summed per (key, value, day) and a
+    running sum over each (key, value)'s change days marks where coverage
+    starts (rises from 0) and ends (falls to 0); windows hold change days of
+    one (key, value) only, however many rows it has.  ``intervals`` counts
+    the distinct intervals merged into each stretch.
+    """
+    valid = valid_intervals(df, start, end).select(
+        key, value, F.col(start).alias("_from"), F.coalesce(F.col(end), F.lit(open_end)).alias("_to"),
+    ).where(F.col("_from") <= F.col("_to")).distinct()
+    edges = valid.select(key, value, F.explode(F.array(
+        F.struct(F.col("_from").alias("date"), F.lit(1).alias("delta"), F.lit(1).alias("opened")),
+        F.struct(F.date_add("_to", 1).alias("date"), F.lit(-1).alias("delta"), F.lit(0).alias("opened")),
+    )).alias("_e")).select(key, value, "_e.*")
+    per_day = edges.groupBy(key, value, "date").agg(F.sum("delta").alias("delta"), F.sum("opened").alias("opened"))
+    order = Window.partitionBy(key, value).orderBy("date")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cover = per_day.select(key, value, "date", "opened", F.sum("delta").over(running).alias("_cover"))
+    marked = cover.select(
+        key, value, "date", "opened", "_cover",
+        (F.coalesce(F.lag("_cover").over(order), F.lit(0)) == 0).alias("_rises"),
+    )
+    islands = marked.select(
+        key, value, "date", "opened", "_cover",
+        F.sum(F.when(F.col("_rises") & (F.col("_cover") > 0), 1).otherwise(0)).over(running).alias("_island"),
+    )
+    return islands.groupBy(key, value, "_island").agg(
+        F.min(F.when(F.col("_cover") > 0, F.col("date"))).alias("span_start"),
+        F.date_sub(F.max(F.when(F.col("_cover") == 0, F.col("date"))), 1).alias("span_end"),
+        F.sum("opened").cast("bigint").alias("intervals"),
+    ).where(F.col("span_start").isNotNull()).drop("_island")
+
+
 def prefix_grid(daily: DataFrame, key: str, value: str) -> DataFrame:
     """Dense day grid per key with running totals of ``value`` and of days
     that carry a value.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from epicurate import functions as X
 from epicurate import schemas
 from epicurate.config import PERIOD_END, PERIOD_START, read_table, today_utc
-from epicurate.operators.intervals import in_force_per_day, valid_intervals, window_totals
+from epicurate.operators.intervals import in_force_per_day, in_force_spans, valid_intervals, window_totals
 from epicurate.operators.lookup import lookup
 from epicurate.plans.curated import european_cases
 from epicurate.sources.feeds import Feeds
@@ -272,6 +272,43 @@ def weekly_positivity(testing: DataFrame) -> DataFrame:
                          "feed_positivity_rate")
 
 
+def measures_in_force_spans(measures: DataFrame, open_end: _dt.date = PERIOD_END) -> DataFrame:
+    """Maximal stretches in which each country has each response measure in
+    force, merging overlapping, adjacent and repeated intervals; an open
+    measure runs to ``open_end``."""
+    return in_force_spans(measures, "country", "Response_measure", "date_start", "date_end", open_end)
+
+
+def cases_weekly_change(cases: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Weekly confirmed cases and deaths per country (ISO weeks) with the
+    change from the previous calendar week.
+
+    The weekly totals are joined to themselves on (country, week start - 7
+    days), an equi-join of two tables of countries x weeks, so no window
+    needs to order a country's weeks.
+    """
+    week_of_day = calendar.select("date", "year_week")
+    week_start = calendar.groupBy("year_week").agg(F.min("date").alias("week_start_date"))
+    weekly = (
+        lookup(cases.where(F.col("date").isNotNull() & F.col("country").isNotNull()), week_of_day, "date",
+               how="inner")
+        .groupBy("country", "year_week").agg(*_cases_and_deaths())
+        .join(week_start, "year_week")
+    )
+    previous = weekly.select(
+        F.col("country").alias("_pc"), F.date_add("week_start_date", 7).alias("_pw"),
+        F.col("confirmed_cases").alias("previous_confirmed_cases"), F.col("deaths").alias("previous_deaths"),
+    )
+    joined = weekly.join(
+        previous, (F.col("country") == F.col("_pc")) & (F.col("week_start_date") == F.col("_pw")), "left")
+    return joined.select(
+        "country", "year_week", "week_start_date", "confirmed_cases", "deaths",
+        "previous_confirmed_cases", "previous_deaths",
+        (F.col("confirmed_cases") - F.col("previous_confirmed_cases")).alias("confirmed_change"),
+        (F.col("deaths") - F.col("previous_deaths")).alias("deaths_change"),
+    )
+
+
 # --------------------------------------------------------------------------
 # registered queries
 
@@ -334,6 +371,15 @@ def weekly_positivity_query(spark: SparkSession, root: str) -> DataFrame:
     return weekly_positivity(Feeds(spark, root).table("testing_reports"))
 
 
+def measures_in_force_spans_query(spark: SparkSession, root: str) -> DataFrame:
+    return measures_in_force_spans(Feeds(spark, root).measures())
+
+
+def cases_weekly_change_query(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return cases_weekly_change(f.cases(), f.calendar())
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 
@@ -496,3 +542,37 @@ SELECT country, year_week, CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM
 FROM t WHERE year_week IS NOT NULL
 GROUP BY country, year_week
 """
+
+MEASURES_IN_FORCE_SPANS_SQL = """
+WITH v AS (
+  SELECT DISTINCT country, Response_measure, date_start AS f, COALESCE(date_end, DATE '2022-12-31') AS t
+  FROM response_measures
+  WHERE date_start IS NOT NULL AND (date_end IS NULL OR date_end >= date_start)
+    AND COALESCE(date_end, DATE '2022-12-31') >= date_start),
+o AS (
+  SELECT *, MAX(t) OVER (PARTITION BY country, Response_measure ORDER BY f, t
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM v),
+g AS (
+  SELECT *, SUM(CASE WHEN prev_end IS NULL OR f > prev_end + 1 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY country, Response_measure ORDER BY f, t ROWS UNBOUNDED PRECEDING) AS island
+  FROM o)
+SELECT country, Response_measure, MIN(f) AS span_start, MAX(t) AS span_end, CAST(COUNT(*) AS BIGINT) AS intervals
+FROM g GROUP BY country, Response_measure, island
+"""
+
+CASES_WEEKLY_CHANGE_SQL = """
+WITH wk AS (SELECT year_week, MIN(date) AS week_start FROM calendar_days GROUP BY year_week),
+w AS (
+  SELECT r.country, k.year_week,
+         CAST(SUM(CASE WHEN indicator = 'confirmed cases' THEN daily_count END) AS BIGINT) AS confirmed_cases,
+         CAST(SUM(CASE WHEN indicator = 'deaths' THEN daily_count END) AS BIGINT) AS deaths
+  FROM case_reports r JOIN calendar_days k ON r.date = k.date
+  WHERE r.country IS NOT NULL
+  GROUP BY r.country, k.year_week),
+x AS (SELECT w.*, wk.week_start FROM w JOIN wk USING (year_week))
+SELECT c.country, c.year_week, c.week_start AS week_start_date, c.confirmed_cases, c.deaths,
+       p.confirmed_cases AS previous_confirmed_cases, p.deaths AS previous_deaths,
+       c.confirmed_cases - p.confirmed_cases AS confirmed_change, c.deaths - p.deaths AS deaths_change
+FROM x c LEFT JOIN x p ON p.country = c.country AND p.week_start + 7 = c.week_start
+"""
