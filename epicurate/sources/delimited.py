@@ -10,6 +10,7 @@ Records are one per line, so large files split into many parallel tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epicurate import schemas
@@ -61,6 +62,17 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     )
 
 
+def read_columns_by_name(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """The schema's columns taken by header name, whatever the file's layout,
+    each cast to its declared type (text that does not parse becomes NULL).
+    A column missing from the header reads as NULL."""
+    text = read_csv_strings(spark, path, sep)
+    return text.select(*[
+        (F.col(f"`{f.name}`") if f.name in text.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def read_population_tsv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """The population cross-tab: tab-separated text under its fixed 13-column
     schema, the first column bound as ``packed_key`` whatever the header says."""

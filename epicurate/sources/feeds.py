@@ -61,6 +61,9 @@ class Feeds:
         path = f"{self.root.rstrip('/')}/{RAW_FILES[name]}"
         if name == "population_age":
             return delimited.read_population_tsv(self.spark, path)
+        if name == "testing_reports":
+            # The testing feed comes in a nine- and a twelve-column layout.
+            return delimited.read_columns_by_name(self.spark, path, DECLARED[name])
         return delimited.read_csv_typed(self.spark, path, DECLARED[name])
 
     def text_table(self, name: str) -> DataFrame:

@@ -77,3 +77,35 @@ def test_format_copies_are_replaced(spark, scratch_dir):
         out = curated.save_cases_deaths_formats(spark, table, f"{work}/parquet", "copies_db.cases_deaths")
         assert out.count() == 3
     assert spark.read.parquet(f"{work}/parquet").count() == 3
+
+
+def _stage_raw(spark, frames, raw):
+    from epicurate.sinks import files
+    from epicurate.sources.feeds import RAW_FILES
+
+    for name, df in frames.items():
+        path = f"{raw}/{RAW_FILES[name]}"
+        if name == "population_age":
+            files.write_tsv(df.coalesce(1), path, header=True)
+        else:
+            files.write_csv(df.coalesce(1), path, header=True)
+
+
+def test_run_from_raw_delimited_layer_matches_columnar_run(spark, scratch_dir):
+    from epicurate.sources.feeds import Feeds
+
+    frames = _feeds(spark).frames
+    narrow = frames["testing_reports"].select(
+        "country", "country_code", "year_week", "new_cases", "tests_done", "population", "testing_rate",
+        "positivity_rate", "testing_data_source")
+    work = os.path.join(scratch_dir, f"raw-{uuid.uuid4().hex[:8]}")
+    _stage_raw(spark, {**frames, "testing_reports": narrow}, f"{work}/raw")
+    feeds = Feeds(spark, f"{work}/raw", fmt="csv")
+    testing = feeds.testing().collect()
+    assert [(r["country"], r["tests_done"], r["level"], r["positivity_rate"]) for r in testing] == [
+        ("Alpha", "120", None, 4.2)]
+    target = jdbc.JdbcTarget.embedded(f"raw{uuid.uuid4().hex[:8]}")
+    from_raw = reporting.run_reporting(spark, feeds, Layout.under(f"{work}/out"), target, RUN).rows
+    columnar = reporting.run_reporting(spark, _feeds(spark), Layout.under(f"{work}/out2"),
+                                       jdbc.JdbcTarget.embedded(f"col{uuid.uuid4().hex[:8]}"), RUN).rows
+    assert from_raw == columnar
