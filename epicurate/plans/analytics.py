@@ -381,7 +381,7 @@ def cases_weekly_change_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# SQL statements (DuckDB dialect) of what the queries above return
 
 _WEEK_KEY_SQL = """TRY_CAST(CAST(TRY_CAST(split_part(year_week, '-', 1) AS INTEGER) AS BIGINT) * 100 +
       TRY_CAST(regexp_replace(regexp_replace(

@@ -184,7 +184,7 @@ def calendar_week_count_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the reports above.
+# SQL statements (DuckDB dialect) of what the reports above return.
 
 
 def _describe_sql(table: str, columns: list[str]) -> str:

@@ -366,7 +366,7 @@ def distinct_case_country_codes_query(spark: SparkSession, root: str) -> DataFra
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, one view per feed table) stating what the
+# SQL statements (DuckDB dialect, one view per feed table) of what the
 # registered queries return; the tests compare the Spark plans with it.
 
 CASES_DEATHS_SQL = """
