@@ -28,7 +28,7 @@ def test_cases_sum_corrections_and_keep_missing_deaths_null(spark):
     out = curated.cases_deaths(feed, fx.lookup(spark), RUN)
     assert out.columns == schemas.CASES_DEATHS_COLUMNS
     assert _rows(out, "source", "confirmed_cases", "deaths", "country_code_2_digit", "creat_dt") == [
-        ("registry", 7, None, "AL", RUN), ("lab", 5, None, "AL", RUN)]
+        ("lab", 5, None, "AL", RUN), ("registry", 7, None, "AL", RUN)]
 
 
 def test_cases_filter_and_spellings(spark):
