@@ -9,18 +9,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epicurate.schemas import STORED
+
 # Dimensions joined by broadcast must stay below this many rows; above it the
 # join falls back to a shuffled join planned by Spark.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Last day of the reporting period, used where an open interval needs an end.
+# First and last day of the reporting period; an open interval ends on the last.
 PERIOD_START = _dt.date(2020, 1, 1)
 PERIOD_END = _dt.date(2022, 12, 31)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the columnar table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read the columnar table ``name`` stored as ``<root>/<name>.parquet``.
+
+    Feed tables are read under their stored layout, so planning does not open
+    file footers to infer it; other tables are read with an inferred schema.
+    """
+    reader = spark.read.schema(STORED[name]) if name in STORED else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def today_utc() -> _dt.date:

@@ -123,3 +123,16 @@ POPULATION_BY_AGE_COLUMNS = ["country", "country_code_2_digit", "country_code_3_
 # The feeds as they arrive, with the arrival time of each row.
 CASES_FEED_ARRIVING = T.StructType(CASES_FEED.fields + [T.StructField("published_at", T.TimestampType(), True)])
 HOSPITAL_FEED_ARRIVING = T.StructType(HOSPITAL_FEED.fields + [T.StructField("published_at", T.TimestampType(), True)])
+
+# Stored layouts of the columnar feed tables, so reads need not open file
+# footers to learn their schema.
+STORED = {
+    "case_reports": CASES_FEED_ARRIVING,
+    "hospital_reports": HOSPITAL_FEED_ARRIVING,
+    "testing_reports": TESTING_FEED_WIDE,
+    "response_measures": RESPONSE_FEED,
+    "population_age": POPULATION_FEED,
+    "country_lookup": COUNTRY_LOOKUP,
+    "calendar_days": CALENDAR,
+    "feed_manifest": FEED_MANIFEST,
+}
