@@ -309,6 +309,31 @@ def cases_weekly_change(cases: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def hospital_weekly_from_daily(hospital: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Weekly occupancy per country and ISO week derived from the daily rows:
+    all sources are summed per day first, then the week's days give the mean
+    and peak of the daily hospital and ICU occupancy and the number of days
+    with a value.  It sets the daily series beside the weekly one."""
+    per_day = (
+        hospital.where(F.col("date").isNotNull() & F.col("indicator").isin(X.DAILY_INDICATORS))
+        .groupBy("country", "date")
+        .agg(
+            F.sum(F.when(F.col("indicator") == "Daily hospital occupancy", F.col("value"))).alias("_h"),
+            F.sum(F.when(F.col("indicator") == "Daily ICU occupancy", F.col("value"))).alias("_i"),
+        )
+    )
+    weeks = calendar.select("date", "year_week")
+    return lookup(per_day, weeks, "date", how="inner").groupBy("country", "year_week").agg(
+        F.min("date").alias("first_reported_date"),
+        F.count("_h").alias("hospital_days"),
+        F.avg("_h").alias("mean_hospital_occupancy"),
+        F.max("_h").alias("peak_hospital_occupancy"),
+        F.count("_i").alias("icu_days"),
+        F.avg("_i").alias("mean_icu_occupancy"),
+        F.max("_i").alias("peak_icu_occupancy"),
+    )
+
+
 # --------------------------------------------------------------------------
 # registered queries
 
@@ -380,6 +405,11 @@ def cases_weekly_change_query(spark: SparkSession, root: str) -> DataFrame:
     return cases_weekly_change(f.cases(), f.calendar())
 
 
+def hospital_weekly_from_daily_query(spark: SparkSession, root: str) -> DataFrame:
+    f = Feeds(spark, root)
+    return hospital_weekly_from_daily(f.hospital(), f.calendar())
+
+
 # --------------------------------------------------------------------------
 # SQL statements (DuckDB dialect) of what the queries above return
 
@@ -576,3 +606,18 @@ SELECT c.country, c.year_week, c.week_start AS week_start_date, c.confirmed_case
        c.confirmed_cases - p.confirmed_cases AS confirmed_change, c.deaths - p.deaths AS deaths_change
 FROM x c LEFT JOIN x p ON p.country = c.country AND p.week_start + 7 = c.week_start
 """
+
+HOSPITAL_WEEKLY_FROM_DAILY_SQL = """
+WITH d AS (
+  SELECT country, date,
+         SUM(CASE WHEN indicator = 'Daily hospital occupancy' THEN value END) AS h,
+         SUM(CASE WHEN indicator = 'Daily ICU occupancy' THEN value END) AS i
+  FROM hospital_reports
+  WHERE date IS NOT NULL AND indicator IN ('Daily hospital occupancy', 'Daily ICU occupancy')
+  GROUP BY country, date)
+SELECT d.country, k.year_week, MIN(d.date) AS first_reported_date,
+       CAST(COUNT(h) AS BIGINT) AS hospital_days, AVG(h) AS mean_hospital_occupancy, MAX(h) AS peak_hospital_occupancy,
+       CAST(COUNT(i) AS BIGINT) AS icu_days, AVG(i) AS mean_icu_occupancy, MAX(i) AS peak_icu_occupancy
+FROM d JOIN calendar_days k ON d.date = k.date
+GROUP BY d.country, k.year_week
+"""
