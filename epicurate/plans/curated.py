@@ -178,27 +178,29 @@ def population_by_age(population: DataFrame, countries: DataFrame, year: int = 2
 
 
 def cases_stage_counts(cases: DataFrame, countries: DataFrame, continent: str = "Europe") -> DataFrame:
-    """Row counts after each stage of the cases build, in one pass per stage.
+    """Row counts after each stage of the cases build, from one scan of the feed.
 
-    ``read`` and ``filtered`` come from one scan; ``pivoted`` counts groups;
-    ``joined`` multiplies each group by its lookup matches (at least one),
-    which is also the number of final rows.
+    Rows are counted per daily group (kept or not) in one aggregation; the
+    groups are then summed per country and joined to the number of lookup
+    rows per country, so ``joined`` multiplies each kept group by its lookup
+    matches (at least one), which is also the number of final rows.
     """
-    flagged = cases.select(
-        ((F.col("continent") == continent) & F.col("country_code").isNotNull()).alias("_kept"),
-        "country", "country_code", "population", "source", "date",
+    kept = ((F.col("continent") == continent) & F.col("country_code").isNotNull()).alias("_kept")
+    groups = cases.groupBy("country", "country_code", "population", "source", "date", kept).agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_country = groups.groupBy("country").agg(
+        F.sum("_n").alias("_read"),
+        F.sum(F.when(F.col("_kept"), F.col("_n"))).alias("_filtered"),
+        F.count(F.when(F.col("_kept"), 1)).alias("_groups"),
     )
-    kept = flagged.where("_kept")
-    groups = kept.groupBy("country", "country_code", "population", "source", "date").agg(F.lit(1).alias("_g"))
-    fanout = countries.groupBy("country").agg(F.count("*").alias("_k"))
-    per_country = groups.groupBy("country").agg(F.count("*").alias("_groups"))
-    joined = lookup(per_country, fanout, "country").select(
+    fanout = countries.groupBy("country").agg(F.count(F.lit(1)).alias("_k"))
+    totals = lookup(per_country, fanout, "country").agg(
+        F.sum("_read").alias("read"),
+        F.sum("_filtered").alias("filtered"),
         F.sum("_groups").alias("pivoted"),
         F.sum(F.col("_groups") * F.coalesce(F.col("_k"), F.lit(1))).alias("joined"),
-    )
-    read = flagged.agg(F.count("*").alias("read"), F.count(F.when(F.col("_kept"), 1)).alias("filtered"))
-    return _stage_rows(read, ["read", "filtered"]).unionByName(_stage_rows(joined, ["pivoted", "joined"])) \
-        .unionByName(_stage_rows(joined.select(F.col("joined").alias("final")), ["final"]))
+    ).withColumn("final", F.col("joined"))
+    return _stage_rows(totals, ["read", "filtered", "pivoted", "joined", "final"])
 
 
 def _stage_rows(one_row: DataFrame, stages: list[str]) -> DataFrame:
