@@ -3,16 +3,19 @@ time by merging, instead of rebuilding the table.
 
 Each load takes the rows published on given UTC days, sums them per group
 and merges the sums into the table: new groups are inserted, existing ones
-updated.  The table is stored as numbered versions (``versions/v=<n>``) and a
-load log (``loads``) that lists, per committed version, the days it loaded.
-A load writes the next version in full and then appends its log rows; the
-append is the commit.  So a stopped load leaves the table as it was (its
-unfinished version is unreferenced and is rewritten by the next load), and
-reloading a day already in the log changes nothing.
+updated.  The table is stored by reported month: a load rewrites only the
+months its rows fall in, as a new numbered version of those months
+(``versions/v=<n>/m=<yyyy-MM>``), and then appends to the load log the days it
+loaded and the months it rewrote.  The append is the commit: readers take,
+for every month, the folder of the last committed version that rewrote it.
+A stopped load therefore leaves the table as it was (its unfinished folders
+are unreferenced and are rewritten by the next load), and reloading a day
+already in the log changes nothing.  A load costs the size of the months it
+touches, not of the whole table.
 
 Merging sums is associative, so a backlog of several days can be merged in
-one load (one new version, one log entry per day) with the same result as
-day-by-day loads.  Older versions are kept, like table history.
+one load with the same result as day-by-day loads.  Older month versions are
+kept, like table history.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,16 +38,39 @@ OUTPUT_COLUMNS = [
     "country", "country_code_2_digit", "country_code_3_digit", "population", "source", "reported_date",
     "confirmed_cases", "deaths", "last_published_at",
 ]
+TABLE_SCHEMA = T.StructType([
+    T.StructField("country", T.StringType()), T.StructField("country_code_3_digit", T.StringType()),
+    T.StructField("population", T.IntegerType()), T.StructField("source", T.StringType()),
+    T.StructField("reported_date", T.DateType()), T.StructField("confirmed_cases", T.LongType()),
+    T.StructField("deaths", T.LongType()), T.StructField("last_published_at", T.TimestampType()),
+])
+# One log row per loaded day (kind "day") and per rewritten month (kind "month").
 LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.IntegerType()), T.StructField("day", T.DateType()),
+    T.StructField("version", T.IntegerType()), T.StructField("kind", T.StringType()),
+    T.StructField("day", T.DateType()), T.StructField("month", T.StringType()),
 ])
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _month(c: str) -> F.Column:
+    return F.date_format(F.col(c), "yyyy-MM")
+
+
+def published_on(days: list[_dt.date]) -> F.Column:
+    """Rows published on one of ``days`` (UTC).  The enclosing time range is
+    stated on the column itself so that it is pushed into the scan."""
+    utc = _dt.timezone.utc
+    lo = _dt.datetime.combine(min(days), _dt.time(), utc)
+    hi = _dt.datetime.combine(max(days) + _dt.timedelta(days=1), _dt.time(), utc)
+    in_range = (F.col("published_at") >= F.lit(lo)) & (F.col("published_at") < F.lit(hi))
+    return in_range & X.utc_date("published_at").isin(days)
 
 
 def day_partials(cases: DataFrame, days: Iterable[_dt.date], continent: str = "Europe") -> DataFrame:
     """Per-group sums of the rows published on ``days`` (UTC) that pass the
     continent and code filter, with their latest arrival time."""
-    published = X.utc_date("published_at")
-    rows = european_cases(cases, continent).where(published.isin(list(days)))
+    rows = european_cases(cases, continent).where(published_on(sorted(set(days))))
     return rows.groupBy(
         "country", F.col("country_code").alias("country_code_3_digit"), "population", "source",
         F.col("date").alias("reported_date"),
@@ -77,43 +104,52 @@ class DailyCasesTable:
         self.spark.createDataFrame([], LOG_SCHEMA).write.mode("ignore").parquet(path)
         return self.spark.read.schema(LOG_SCHEMA).parquet(path)
 
-    def _state(self, days: list[_dt.date]) -> tuple[int, set[_dt.date]]:
-        """Committed version and which of ``days`` are already loaded."""
-        row = self._log().agg(
-            F.max("version").alias("v"),
-            F.collect_set(F.when(F.col("day").isin(days), F.col("day"))).alias("done"),
-        ).first()
-        return (row["v"] or 0), set(row["done"] or [])
-
-    def _version(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/versions/v={version}")
+    def _state(self, days: list[_dt.date]) -> tuple[int, set[_dt.date], dict[str | None, int]]:
+        """Committed version, which of ``days`` are loaded, and the version
+        holding each month.  The log has a few rows per load, so it is read
+        on the driver."""
+        log = self._log()
+        version = log.agg(F.max("version")).first()[0] or 0
+        done = {r["day"] for r in log.where((F.col("kind") == "day") & F.col("day").isin(days)).collect()}
+        months = {r["month"]: r["v"] for r in log.where(F.col("kind") == "month").groupBy("month")
+                  .agg(F.max("version").alias("v")).collect()}
+        return version, done, months
+
+    def _read(self, months: dict[str | None, int]) -> DataFrame | None:
+        paths = [f"{self.root}/versions/v={v}/m={m if m is not None else NULL_PARTITION}" for m, v in months.items()]
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else None
 
     def load(self, cases: DataFrame, days: Iterable[_dt.date]) -> int:
         """Merge the rows published on ``days`` (those not loaded yet) into the
         table; returns the committed version afterwards."""
         days = sorted(set(days))
-        version, done = self._state(days)
+        if not days:
+            return self._state([])[0]
+        version, done, months = self._state(days)
         pending = [d for d in days if d not in done]
         if not pending:
             return version
-        delta = day_partials(cases, pending)
-        merged = delta if version == 0 else merge_sums(self._version(version), delta)
+        delta = day_partials(cases, pending).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = [r[0] for r in delta.select(_month("reported_date")).distinct().collect()]
+        current = self._read({m: months[m] for m in touched if m in months})
+        merged = delta if current is None else merge_sums(current, delta)
         target = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/versions/v={target}")
-        entries = self.spark.createDataFrame([(target, d) for d in pending], LOG_SCHEMA)
-        entries.coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
+        (merged.withColumn("m", _month("reported_date")).write.mode("overwrite")
+         .partitionBy("m").parquet(f"{self.root}/versions/v={target}"))
+        delta.unpersist()
+        entries = [(target, "day", d, None) for d in pending] + [(target, "month", None, m) for m in touched]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/loads")
         return target
 
     def loaded_days(self) -> DataFrame:
-        return self._log().select("day").distinct()
+        return self._log().where(F.col("kind") == "day").select("day").distinct()
 
     def current(self, countries: DataFrame) -> DataFrame:
         """The table as of the last committed load, with lookup codes."""
-        version, _ = self._state([])
-        if version == 0:
-            empty = self.spark.createDataFrame([], "country string")
-            return empty.select(*[F.lit(None).alias(c) for c in OUTPUT_COLUMNS]).limit(0)
-        coded = lookup_by_name(self._version(version), countries, ["country_code_2_digit"])
+        stored = self._read(self._state([])[2])
+        if stored is None:
+            stored = self.spark.createDataFrame([], TABLE_SCHEMA)
+        coded = lookup_by_name(stored, countries, ["country_code_2_digit"])
         return coded.select(*OUTPUT_COLUMNS)
 
 
