@@ -4,6 +4,7 @@ failing step named, a rerun ending in the same state, and copies replaced."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -109,3 +110,19 @@ def test_run_from_raw_delimited_layer_matches_columnar_run(spark, scratch_dir):
     columnar = reporting.run_reporting(spark, _feeds(spark), Layout.under(f"{work}/out2"),
                                        jdbc.JdbcTarget.embedded(f"col{uuid.uuid4().hex[:8]}"), RUN).rows
     assert from_raw == columnar
+
+
+def test_command_line_runs_a_reporting_run(spark, scratch_dir, capsys):
+    from epicurate.__main__ import main
+    from epicurate.sinks import files
+
+    work = os.path.join(scratch_dir, f"cli-{uuid.uuid4().hex[:8]}")
+    for name, df in _feeds(spark).frames.items():
+        files.write_parquet(df, f"{work}/tables/{name}.parquet")
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
+    code = main(["--feeds", f"{work}/tables", "--feeds-format", "parquet", "--out", f"{work}/out",
+                 "--run-date", "2024-03-01", "--jdbc-url", url,
+                 "--jdbc-driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver"])
+    assert code == 0
+    rows = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert rows["curated.cases_deaths"] == 3 and rows["report.dim_dt"] == 1120
