@@ -143,3 +143,26 @@ def test_build_twice_replaces_and_registers(spark, scratch_dir):
     assert spark.table("cvd_preprocessed.cases_deaths").count() == 1
     lines = spark.read.text(layout.presentation_path("ecdc/cases_deaths")).collect()
     assert [r.value for r in lines] == ["Beta,BE,BET,2,s,2020-09-30,,1,2024-03-01"]
+
+
+def test_exports_are_globally_sorted_with_nulls_first(spark, scratch_dir):
+    import csv
+    import glob
+
+    from epicurate.config import Layout
+    from epicurate.sources.feeds import FrameFeeds
+
+    # Made-up rows spread over days and countries, one without a lookup code.
+    rows = [(c, "Daily ICU occupancy", dt.date(2020, 1, 1) + dt.timedelta(days=d), None, float(d), "s", None)
+            for d in range(12) for c in ["Beta", "Alpha", "Nowhere", "Twinland"]]
+    layout = Layout.under(f"{scratch_dir}/sorted")
+    feeds = FrameFeeds.of(spark, hospital_reports=fx.hospital(spark, rows).repartition(7),
+                          country_lookup=fx.lookup(spark), calendar_days=fx.calendar(spark))
+    curated.build_hospital(spark, feeds, layout)
+    lines = []
+    for part in sorted(glob.glob(layout.presentation_path("ecdc/hospital_admissions_daily") + "/part-*")):
+        with open(part) as fh:
+            lines += list(csv.reader(fh))
+    keys = [(r[4], r[1]) for r in lines]
+    assert len(keys) > 20
+    assert keys == sorted(keys, key=lambda k: (k[0], k[1] != "", k[1]))
