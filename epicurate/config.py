@@ -44,15 +44,20 @@ def shared_root(spark: SparkSession) -> str:
 
     The session's checkpoint directory is used as is.  Only when the session
     has none (a local development session) is a fresh folder created and set.
+    Sessions without a SparkContext (Spark Connect) must name one in
+    ``spark.checkpoint.dir``.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for work tables")
+        return configured.rstrip("/")
+    current = context.getCheckpointDir()
     if not current:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-        else:
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="epicurate-"))
-        current = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="epicurate-"))
+        current = context.getCheckpointDir()
     return current.rstrip("/")
 
 
