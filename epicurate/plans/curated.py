@@ -90,7 +90,7 @@ def hospital_daily(hospital: DataFrame, countries: DataFrame) -> DataFrame:
     """Daily hospital and ICU occupancy per country, codes, population, day, source.
 
     The lookup is joined before summing: a name listed k times contributes
-    each feed row k times, as the reporting job has always done.
+    each feed row k times, so repeated lookup names show up in the sums.
     """
     daily = hospital.where(F.col("indicator").isin(X.DAILY_INDICATORS))
     enriched = _hospital_with_codes(daily, countries)
