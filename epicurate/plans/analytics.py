@@ -30,6 +30,13 @@ def _cases_and_deaths() -> list:
     ]
 
 
+def _exact_mean(column: str, scale: int = 6) -> F.Column:
+    """Mean of a rate sent with ``scale`` decimals, rounded half up to those
+    decimals.  The values are summed as decimals, so the result does not
+    depend on the order of addition."""
+    return F.round(F.avg(F.col(column).cast(f"decimal(18,{scale})")), scale).cast("double")
+
+
 def _known_countries(countries: DataFrame) -> DataFrame:
     return countries.select("country").where(F.col("country").isNotNull()).distinct()
 
@@ -226,7 +233,8 @@ def cases_daily_watermarked(cases: DataFrame, max_delay_days: int = 7, continent
 
 def cases_rate_14_day(cases: DataFrame) -> DataFrame:
     """14-day confirmed cases per 100,000 per country and day, recomputed from
-    the daily counts, beside the mean of the feed's own ``rate_14_day``.
+    the daily counts, beside the mean of the feed's own ``rate_14_day`` (to
+    its six decimals, rounded half up).
 
     Counts are summed per (country, day) over all sources first; the rolling
     sum then runs over each country's days (a range of 14 calendar days), so
@@ -238,7 +246,7 @@ def cases_rate_14_day(cases: DataFrame) -> DataFrame:
         (F.col("indicator") == F.lit(X.CONFIRMED_CASES)) & F.col("date").isNotNull() & F.col("country").isNotNull())
     per_day = confirmed.groupBy("country", "date").agg(
         F.sum("daily_count").alias("_cases"), F.max("population").alias("_population"),
-        F.avg("rate_14_day").alias("feed_rate_14_day"),
+        _exact_mean("rate_14_day").alias("feed_rate_14_day"),
     )
     last_14 = Window.partitionBy("country").orderBy(F.unix_date("date")).rangeBetween(-13, 0)
     cases_14 = F.sum("_cases").over(last_14)
@@ -253,7 +261,7 @@ def cases_rate_14_day(cases: DataFrame) -> DataFrame:
 def weekly_positivity(testing: DataFrame) -> DataFrame:
     """National test positivity per country and ISO week, recomputed as
     100 * new cases / tests done from the summed returns, beside the mean of
-    the feed's own ``positivity_rate``.  Tests count only where their text,
+    the feed's own ``positivity_rate`` (to six decimals).  Tests count only where their text,
     trimmed of spaces, is digits only; no tests gives NULL positivity."""
     week_key = (X.week_label_year("year_week").cast("long") * 100 + X.week_label_week("year_week")).try_cast("int")
     tests = F.trim(F.col("tests_done"))
@@ -264,7 +272,7 @@ def weekly_positivity(testing: DataFrame) -> DataFrame:
         .where(F.col("year_week").isNotNull())
         .groupBy("country", "year_week")
         .agg(F.sum("new_cases").alias("new_cases"), F.sum("_tests").alias("tests_done"),
-             F.avg("positivity_rate").alias("feed_positivity_rate"))
+             _exact_mean("positivity_rate").alias("feed_positivity_rate"))
     )
     positivity = F.when(F.col("tests_done") > 0,
                         F.col("new_cases").cast("double") * F.lit(100.0) / F.col("tests_done").cast("double"))
@@ -427,14 +435,17 @@ c AS (
   FROM case_reports r JOIN calendar_days k ON r.date = k.date
   WHERE r.country IN (SELECT country FROM known)
   GROUP BY r.country, k.year_week),
-t AS (
-  SELECT country, """ + _WEEK_KEY_SQL + """ AS year_week,
-         CAST(SUM(new_cases) AS BIGINT) AS new_cases,
-         CAST(SUM(CASE WHEN regexp_full_match(trim(tests_done, ' '), '[0-9]+')
-                       THEN TRY_CAST(trim(tests_done, ' ') AS BIGINT) END) AS BIGINT) AS tests_done
+tw AS (
+  SELECT country, """ + _WEEK_KEY_SQL + """ AS week_key, new_cases,
+         CASE WHEN regexp_full_match(trim(tests_done, ' '), '[0-9]+')
+              THEN TRY_CAST(trim(tests_done, ' ') AS BIGINT) END AS tests
   FROM testing_reports
-  WHERE level = 'national' AND country IN (SELECT country FROM known)
-  GROUP BY ALL HAVING year_week IS NOT NULL)
+  WHERE level = 'national' AND country IN (SELECT country FROM known)),
+t AS (
+  SELECT country, week_key AS year_week, CAST(SUM(new_cases) AS BIGINT) AS new_cases,
+         CAST(SUM(tests) AS BIGINT) AS tests_done
+  FROM tw WHERE week_key IS NOT NULL
+  GROUP BY country, week_key)
 SELECT COALESCE(c.country, t.country) AS country, COALESCE(c.year_week, t.year_week) AS year_week,
        c.confirmed_cases, c.deaths, t.new_cases, t.tests_done
 FROM c FULL OUTER JOIN t ON c.country = t.country AND c.year_week = t.year_week
@@ -548,7 +559,8 @@ GROUP BY country, country_code, population, source, date
 CASES_RATE_14_DAY_SQL = """
 WITH d AS (
   SELECT country, date, SUM(daily_count) AS cases, MAX(population) AS population,
-         AVG(rate_14_day) AS feed_rate_14_day
+         CAST((2 * CAST(SUM(CAST(rate_14_day AS DECIMAL(18,6))) * 1000000 AS HUGEINT) + COUNT(rate_14_day))
+              // NULLIF(2 * COUNT(rate_14_day), 0) AS DOUBLE) / 1000000.0 AS feed_rate_14_day
   FROM case_reports
   WHERE indicator = 'confirmed cases' AND date IS NOT NULL AND country IS NOT NULL
   GROUP BY country, date)
@@ -568,7 +580,8 @@ WITH t AS (
 SELECT country, year_week, CAST(SUM(new_cases) AS BIGINT) AS new_cases, CAST(SUM(tests) AS BIGINT) AS tests_done,
        CASE WHEN SUM(tests) > 0 THEN CAST(SUM(new_cases) AS DOUBLE) * 100.0 / CAST(SUM(tests) AS DOUBLE) END
          AS positivity_rate,
-       AVG(positivity_rate) AS feed_positivity_rate
+       CAST((2 * CAST(SUM(CAST(positivity_rate AS DECIMAL(18,6))) * 1000000 AS HUGEINT) + COUNT(positivity_rate))
+              // NULLIF(2 * COUNT(positivity_rate), 0) AS DOUBLE) / 1000000.0 AS feed_positivity_rate
 FROM t WHERE year_week IS NOT NULL
 GROUP BY country, year_week
 """
