@@ -90,3 +90,27 @@ def test_watermarked_stream_finalizes_closed_days(spark, scratch_dir):
     assert batch == {D(2020, 3, 1): 5, D(2020, 3, 2): 3, D(2020, 3, 20): 1}
     assert all(final[d] == batch[d] for d in final)
     assert D(2020, 3, 1) in final and D(2020, 3, 20) not in final
+
+
+def test_hospital_stream_counts_lookup_copies_across_restarts(spark, scratch_dir):
+    from epicurate import schemas
+
+    work = os.path.join(scratch_dir, f"hstream-{uuid.uuid4().hex[:8]}")
+    D = dt.date
+    # Made-up rows: a repeat, a country listed twice in the lookup, one unknown country.
+    rows = [
+        ("Twinland", "Daily ICU occupancy", D(2020, 3, 1), "2020-W09", 2.0, "reg", None, _ts(2)),
+        ("Twinland", "Daily ICU occupancy", D(2020, 3, 1), "2020-W09", 2.0, "reg", None, _ts(3)),
+        ("Alpha", "Daily hospital occupancy", D(2020, 3, 1), "2020-W09", 7.0, "reg", None, _ts(4)),
+        ("Nowhere", "Daily hospital occupancy", D(2020, 3, 2), "2020-W10", 1.0, "reg", None, _ts(5)),
+        ("Alpha", "Weekly new ICU admissions per 100k", D(2020, 3, 1), "2020-W09", 9.0, "reg", None, _ts(6)),
+    ]
+    feed = spark.createDataFrame(rows, schemas.HOSPITAL_FEED_ARRIVING)
+    for i, chunk in enumerate([rows[:2], rows[2:4], rows[4:]]):
+        spark.createDataFrame(chunk, feed.schema).coalesce(1).write.parquet(f"{work}/source/chunk-{i}")
+        daily.start_hospital_stream(spark, f"{work}/source/*", fx.lookup(spark), f"{work}/state",
+                                    files_per_batch=1, compact_every=2).awaitTermination()
+    got = daily.current_hospital_daily(spark, f"{work}/state")
+    want = curated.hospital_daily(feed.drop("published_at"), fx.lookup(spark))
+    assert _rows(got) == _rows(want)
+    assert {r["country"]: r["Daily_ICU_occupancy"] for r in got.collect()}["Twinland"] == 8.0

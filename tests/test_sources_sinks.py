@@ -131,3 +131,10 @@ def test_split_item_and_week_parsing(spark):
     df = spark.createDataFrame(labels, "l string")
     got = [(r[0], r[1]) for r in df.select(X.week_label_year("l"), X.week_label_week("l")).collect()]
     assert got == [(2021, 7), (2021, 7), (2021, None), (None, None), (None, None), (2021, 0)]
+
+
+def test_manifest_conflicting_targets_are_not_landed(spark):
+    entries = spark.createDataFrame(
+        [("a/x.csv", "x.csv"), ("b/x.csv", "x.csv"), ("a/y.csv", "y.csv"), (None, None)], schemas.FEED_MANIFEST)
+    plan = {(r["RelativeURL"], r["status"]) for r in manifest.plan_landing(entries).collect()}
+    assert plan == {("a/x.csv", "conflict"), ("b/x.csv", "conflict"), ("a/y.csv", "landed"), (None, "skipped")}
