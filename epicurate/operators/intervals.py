@@ -121,14 +121,19 @@ def in_force_spans(
     ).where(F.col("span_start").isNotNull()).drop("_island")
 
 
-def prefix_grid(daily: DataFrame, key: str, value: str) -> DataFrame:
+def day_span(daily: DataFrame, key: str) -> DataFrame:
+    """First and last day per key of a daily series."""
+    return daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+
+
+def prefix_grid(daily: DataFrame, key: str, value: str, span: DataFrame | None = None) -> DataFrame:
     """Dense day grid per key with running totals of ``value`` and of days
     that carry a value.
 
     ``daily`` has at most one row per (key, date).  Each key's grid spans its
     first to last day; ``before_*`` columns exclude the day itself.
     """
-    span = daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    span = day_span(daily, key) if span is None else span
     grid = span.select(key, F.explode(F.sequence("_lo", "_hi")).alias("date"))
     filled = grid.join(daily, [key, "date"], "left")
     running = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -149,10 +154,12 @@ def window_totals(
     [start, end] with the same key, and the number of such days with a value.
 
     ``total`` is NULL when no day contributes.  ``windows`` keeps all its
-    columns; ``end`` must not be NULL.
+    columns; ``end`` must not be NULL.  ``daily`` is read several times
+    (span, grid, values), so callers pass it materialized when it is costly
+    to recompute.
     """
-    grid = prefix_grid(daily, key, value)
-    span = daily.groupBy(key).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    span = day_span(daily, key)
+    grid = prefix_grid(daily, key, value, span)
     clamped = lookup(windows, span, key).withColumns({
         "_from": F.greatest(F.col(start), F.col("_lo")),
         "_to": F.least(F.col(end), F.col("_hi")),

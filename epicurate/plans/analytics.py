@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epicurate import functions as X
 from epicurate import schemas
-from epicurate.config import PERIOD_END, PERIOD_START, read_table, today_utc
+from epicurate.config import PERIOD_END, PERIOD_START, read_table, shared_root, today_utc
 from epicurate.operators.intervals import in_force_per_day, in_force_spans, valid_intervals, window_totals
 from epicurate.operators.lookup import lookup
 from epicurate.plans.curated import european_cases
@@ -131,7 +131,9 @@ def measure_case_totals(measures: DataFrame, cases: DataFrame, open_end: _dt.dat
 
     Cases are summed per (country, day) and the window sums come from running
     totals over each country's day grid, so the cost grows with measures plus
-    country-days, not with measures times days.
+    country-days, not with measures times days.  The daily sums (one row per
+    country and day) are checkpointed to the session's checkpoint folder, so
+    the feed is scanned once although the grid reads them several times.
     """
     windows = valid_intervals(measures, "date_start", "date_end").distinct().withColumn(
         "_end", F.coalesce(F.col("date_end"), F.lit(open_end)))
@@ -140,7 +142,8 @@ def measure_case_totals(measures: DataFrame, cases: DataFrame, open_end: _dt.dat
                     & F.col("daily_count").isNotNull() & F.col("country").isNotNull())
         .groupBy("country", "date").agg(F.sum("daily_count").alias("cases"))
     )
-    totals = window_totals(windows, "country", "date_start", "_end", daily, "cases")
+    shared_root(cases.sparkSession)
+    totals = window_totals(windows, "country", "date_start", "_end", daily.checkpoint(), "cases")
     return totals.select(
         "country", "Response_measure", "date_start", "date_end",
         F.col("total").alias("confirmed_cases"), F.col("days").alias("report_days"))
