@@ -296,7 +296,8 @@ def cases_weekly_change(cases: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The weekly totals are joined to themselves on (country, week start - 7
     days), an equi-join of two tables of countries x weeks, so no window
-    needs to order a country's weeks.
+    needs to order a country's weeks.  The weekly totals are checkpointed so
+    that both sides of the join read them instead of scanning the feed twice.
     """
     week_of_day = calendar.select("date", "year_week")
     week_start = calendar.groupBy("year_week").agg(F.min("date").alias("week_start_date"))
@@ -306,6 +307,8 @@ def cases_weekly_change(cases: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("country", "year_week").agg(*_cases_and_deaths())
         .join(week_start, "year_week")
     )
+    shared_root(cases.sparkSession)
+    weekly = weekly.checkpoint()
     previous = weekly.select(
         F.col("country").alias("_pc"), F.date_add("week_start_date", 7).alias("_pw"),
         F.col("confirmed_cases").alias("previous_confirmed_cases"), F.col("deaths").alias("previous_deaths"),
