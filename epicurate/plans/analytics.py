@@ -348,6 +348,29 @@ def hospital_weekly_from_daily(hospital: DataFrame, calendar: DataFrame) -> Data
     )
 
 
+def testing_subnational_coverage(testing: DataFrame) -> DataFrame:
+    """Per country and ISO week: national tests beside the summed tests of the
+    subnational returns, the number of distinct subregions reporting, and the
+    ratio of subnational to national tests (NULL without national tests).
+    Tests count where their text, trimmed of spaces, is digits only; one
+    aggregation serves both levels."""
+    week_key = (X.week_label_year("year_week").cast("long") * 100 + X.week_label_week("year_week")).try_cast("int")
+    tests = F.trim(F.col("tests_done"))
+    rows = testing.select(
+        "country", week_key.alias("year_week"), "level", "region",
+        F.when(tests.rlike("^[0-9]+$"), tests.try_cast("bigint")).alias("_tests"),
+    ).where(F.col("year_week").isNotNull() & F.col("level").isin("national", "subnational"))
+    national, sub = F.col("level") == "national", F.col("level") == "subnational"
+    weekly = rows.groupBy("country", "year_week").agg(
+        F.sum(F.when(national, F.col("_tests"))).alias("national_tests"),
+        F.sum(F.when(sub, F.col("_tests"))).alias("subnational_tests"),
+        F.count_distinct(F.when(sub, F.col("region"))).alias("subregions_reporting"),
+    )
+    ratio = F.when(F.col("national_tests") > 0,
+                   F.col("subnational_tests").cast("double") / F.col("national_tests").cast("double"))
+    return weekly.withColumn("coverage_ratio", ratio)
+
+
 # --------------------------------------------------------------------------
 # registered queries
 
@@ -424,6 +447,10 @@ def hospital_weekly_from_daily_query(spark: SparkSession, root: str) -> DataFram
     return hospital_weekly_from_daily(f.hospital(), f.calendar())
 
 
+def testing_subnational_coverage_query(spark: SparkSession, root: str) -> DataFrame:
+    return testing_subnational_coverage(Feeds(spark, root).table("testing_reports"))
+
+
 # --------------------------------------------------------------------------
 # SQL statements (DuckDB dialect) of what the queries above return
 
@@ -640,3 +667,21 @@ SELECT d.country, k.year_week, MIN(d.date) AS first_reported_date,
 FROM d JOIN calendar_days k ON d.date = k.date
 GROUP BY d.country, k.year_week
 """
+
+TESTING_SUBNATIONAL_COVERAGE_SQL = """
+WITH t AS (
+  SELECT country, """ + _WEEK_KEY_SQL + """ AS week_key, level, region,
+         CASE WHEN regexp_full_match(trim(tests_done, ' '), '[0-9]+')
+              THEN TRY_CAST(trim(tests_done, ' ') AS BIGINT) END AS tests
+  FROM testing_reports WHERE level IN ('national', 'subnational')),
+w AS (
+  SELECT country, week_key AS year_week,
+         CAST(SUM(CASE WHEN level = 'national' THEN tests END) AS BIGINT) AS national_tests,
+         CAST(SUM(CASE WHEN level = 'subnational' THEN tests END) AS BIGINT) AS subnational_tests,
+         CAST(COUNT(DISTINCT CASE WHEN level = 'subnational' THEN region END) AS BIGINT) AS subregions_reporting
+  FROM t WHERE week_key IS NOT NULL
+  GROUP BY country, week_key)
+SELECT *, CASE WHEN national_tests > 0
+               THEN CAST(subnational_tests AS DOUBLE) / CAST(national_tests AS DOUBLE) END AS coverage_ratio
+FROM w
+"""
