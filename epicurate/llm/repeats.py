@@ -137,7 +137,8 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     """
     runs = docs.mapInArrow(lambda batches: _runs(batches, unit, window, seed), _RUN)
     repeated = F.min("doc_id") < F.max("doc_id") if across else F.count("*") > 1
-    shared = runs.groupBy("key").agg(repeated.alias("repeated")).where("repeated").select("key")
+    # Stored, so that the join below can split a seed that very many runs share.
+    shared = store(runs.groupBy("key").agg(repeated.alias("repeated")).where("repeated").select("key"), "shared-seeds")
     runs = store(runs.join(shared, "key", "left_semi"), "shared-runs")
 
     classes = runs.groupBy("key", "content").agg(
