@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import substrings, suffixes
+from epicurate.llm import simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def substring_dedup(spark: SparkSession, root: str) -> DataFrame:
 def suffix_array_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Strings of 200 bytes that occur more than once, removed from every document."""
     return suffixes.strings_removed(table(spark, root, "documents"))
+
+
+def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-copy group of every document."""
+    return simhash.near_copy_report(table(spark, root, "documents"))
