@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import simhash, substrings, suffixes
+from epicurate.llm import language_model, simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def suffix_array_dedup(spark: SparkSession, root: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return simhash.near_copy_report(table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under an n-gram model of four fifths of them."""
+    return language_model.held_out_scores(table(spark, root, "documents"))
