@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import language_model, simhash, substrings, suffixes
+from epicurate.llm import language_model, quality, simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +29,8 @@ def simhash_near_dedup(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document under an n-gram model of four fifths of them."""
     return language_model.held_out_scores(table(spark, root, "documents"))
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule statistics and quality verdict of every document, calibrated by the labelled ones."""
+    return quality.quality_report(table(spark, root, "documents"), table(spark, root, "labels"))
