@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import language_model, quality, simhash, substrings, suffixes
+from epicurate.llm import decontamination, language_model, quality, simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule statistics and quality verdict of every document, calibrated by the labelled ones."""
     return quality.quality_report(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or edited, with the alignment score."""
+    return decontamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
