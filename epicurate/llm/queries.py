@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import decontamination, language_model, quality, simhash, substrings, suffixes
+from epicurate.llm import decontamination, language_model, pieces, quality, simhash, substrings, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,3 +39,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or edited, with the alignment score."""
     return decontamination.contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as piece ids, with its next best segmentations."""
+    return pieces.encode(table(spark, root, "documents"))
