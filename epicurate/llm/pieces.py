@@ -54,6 +54,7 @@ class Pieces:
             scores[self.normal] = -np.log(rank) - np.log((1 / rank).sum())
         worst = scores[self.normal].min()
         scores[self.byte_ids] = worst - 10
+        self.listed = scores.tolist()
         self.scores = np.append(scores, -np.inf)  # the last stands for no piece
         self.ids = {self.bytes[i]: i for i in self.normal}
         reach = [b for b in self.ids if b" " in b.lstrip(b" ")]
@@ -100,14 +101,21 @@ def n_best(unit: bytes, pieces: Pieces, count: int) -> list[tuple[float, tuple[i
     """The ``count`` best segmentations of a unit with their scores, best first; ties in the order of their ids."""
     size = len(unit)
     edges: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]  # by end: start and piece
-    matches = pieces.matches(np.frombuffer(unit, np.uint8))
-    for length, found in matches.items():
-        for start in np.flatnonzero(found != len(pieces.scores) - 1).tolist():
-            if start + length <= size:
-                edges[start + length].append((start, int(found[start])))
+    start = 0
+    while start < size:
+        after = start + 1
+        while after < size and unit[after] & 0xC0 == 0x80:
+            after += 1
+        for end in range(start + 1, min(size, start + pieces.lengths[-1]) + 1):
+            if (found := pieces.ids.get(unit[start:end])) is not None:
+                edges[end].append((start, found))
+        if unit[start:after] not in pieces.ids:
+            for k in range(start, after):
+                edges[k + 1].append((k, int(pieces.byte_ids[unit[k]])))
+        start = after
     forward = [0.0] + [-np.inf] * size
     for end in range(1, size + 1):
-        forward[end] = max((forward[start] + pieces.scores[i] for start, i in edges[end]), default=-np.inf)
+        forward[end] = max((forward[start] + pieces.listed[i] for start, i in edges[end]), default=-np.inf)
     waiting, out = [(-forward[size], (), size, 0.0)], []
     while waiting and len(out) < count:
         total, path, end, behind = heapq.heappop(waiting)
@@ -115,7 +123,7 @@ def n_best(unit: bytes, pieces: Pieces, count: int) -> list[tuple[float, tuple[i
             out.append((-float(total), path))
             continue
         for start, i in edges[end]:
-            score = behind + pieces.scores[i]
+            score = behind + pieces.listed[i]
             heapq.heappush(waiting, (-(forward[start] + score), (i, *path), start, score))
     return out
 
