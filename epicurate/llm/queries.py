@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import decontamination, language_model, pieces, quality, simhash, substrings, suffixes
+from epicurate.llm import decontamination, language_model, licences, pieces, quality, simhash, substrings, suffixes, wordpieces
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def benchmark_decontamination(spark: SparkSession, root: str) -> DataFrame:
 def sentencepiece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Every document as piece ids, with its next best segmentations."""
     return pieces.encode(table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word-piece tokens of every document."""
+    return wordpieces.token_counts(table(spark, root, "documents"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices and expressions in every document."""
+    return licences.scan_licences(table(spark, root, "documents"))

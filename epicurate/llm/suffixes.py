@@ -13,8 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from epicurate.llm import repeats
 from epicurate.llm import texts as T
@@ -157,3 +159,36 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, seed: int = SEED
 def strings_removed(docs: DataFrame) -> DataFrame:
     """How much of every document is strings of 200 bytes that occur elsewhere too, and a digest of the rest."""
     return remove_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _shorten(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in T.slices(batches):
+        column, spans = batch.column(batch.schema.get_field_index("text")), batch.column(batch.num_columns - 1)
+        data, at = T.bytes_of(column)
+        gone = repeats.covered(len(data), at, spans)
+        characters = np.flatnonzero((data & 0xC0) != 0x80)
+        if len(characters):
+            whole = np.logical_and.reduceat(gone, characters)
+            gone = np.repeat(whole, np.diff(characters, append=len(data)))
+        kept = np.concatenate([[0], np.cumsum(~gone)])[at]
+        texts = pa.Array.from_buffers(pa.large_string(), batch.num_rows, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])]).cast(pa.string())
+        cut = pc.greater(pc.list_value_length(spans), 0)
+        new = {"text": pc.if_else(cut, texts, column.cast(pa.string()))}
+        if "n_chars" in schema.names:
+            old = batch.column(batch.schema.get_field_index("n_chars"))
+            new["n_chars"] = pc.if_else(cut, pc.utf8_length(texts).cast(old.type), old)
+        yield pa.RecordBatch.from_arrays([new.get(name, batch.column(k)) for k, name in enumerate(schema.names)], names=schema.names)
+
+
+def shorten(docs: DataFrame, length: int = 200, seed: int = SEED_BYTES) -> DataFrame:
+    """``docs`` with the same columns and rows, and without the repeated strings in ``text``.
+
+    A character goes if all its bytes do.  ``n_chars``, where it is a column,
+    follows the new text.  Texts without repeated strings stay as they are,
+    null ones too.
+    """
+    extra = next(name for name in (f"spans_{k}" for k in range(len(docs.columns) + 1)) if name not in docs.columns)
+    none = F.array().cast("array<struct<low:int,high:int>>")
+    joined = docs.join(repeated_strings(docs, length, seed).withColumnRenamed("spans", extra), "doc_id", "left")
+    schema = to_arrow_schema(docs.schema)
+    return joined.select(*docs.columns, F.coalesce(extra, none).alias(extra)).mapInArrow(lambda batches: _shorten(batches, schema), docs.schema)
