@@ -37,7 +37,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--jdbc-driver", required=True)
     p.add_argument("--jdbc-user", default=None)
     p.add_argument("--jdbc-password-file", default=None, help="file holding the password (not echoed)")
-    p.add_argument("--jdbc-partitions", type=int, default=None, help="parallel connections per write")
+    p.add_argument("--jdbc-partitions", type=int, default=16, help="parallel connections per write")
     return p.parse_args(argv)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -11,10 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epicurate.schemas import STORED
 
-# Dimensions joined by broadcast must stay below this many rows; above it the
-# join falls back to a shuffled join planned by Spark.
-BROADCAST_ROW_LIMIT = 200_000
-
 # First and last day of the reporting period; an open interval ends on the last.
 PERIOD_START = _dt.date(2020, 1, 1)
 PERIOD_END = _dt.date(2022, 12, 31)
@@ -42,8 +39,10 @@ def today_utc() -> _dt.date:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and spilled tables.
 
-    The session's checkpoint directory is used as is.  Only when the session
-    has none (a local development session) is a fresh folder created and set.
+    The session's checkpoint directory is used as is.  Only a session that runs
+    in one local process may have none: a fresh folder is then created and set.
+    Elsewhere a machine-local folder would be out of the executors' reach, so a
+    missing setting is an error.
     Sessions without a SparkContext (Spark Connect) must name one in
     ``spark.checkpoint.dir``.
     """
@@ -56,6 +55,8 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = context.getCheckpointDir()
     if not current:
+        if not configured and not re.match(r"local($|\[)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="epicurate-"))
         current = context.getCheckpointDir()
     return current.rstrip("/")

@@ -100,3 +100,23 @@ def zoned_date_label(ts: Column | str, zone: str) -> Column:
 def delay_days(event_date: Column | str, arrived: Column | str) -> Column:
     """Days from the reported day to the UTC calendar day of arrival."""
     return F.datediff(utc_date(arrived), _col(event_date))
+
+
+# A packed count takes 33 bits: zero for NULL, else the count moved up to start at one.
+_COUNT_SPAN, _COUNT_SHIFT = 2**33, 2**31 + 1
+
+
+def arrival_and_count(arrival: str, count: str) -> Column:
+    """One number that orders rows by arrival, then by a 32-bit count; NULLs come first.
+
+    Its maximum is a hash aggregation, which the maximum of a struct is not.
+    """
+    micros = F.coalesce(F.unix_micros(F.col(arrival)), F.lit(-(2**62))).cast("decimal(20,0)")
+    packed = F.coalesce(F.col(count).cast("bigint") + F.lit(_COUNT_SHIFT), F.lit(0)).cast("decimal(11,0)")
+    return (micros * F.lit(_COUNT_SPAN).cast("decimal(11,0)") + packed).cast("decimal(32,0)")
+
+
+def packed_count(packed: Column) -> Column:
+    """The count in a number made by ``arrival_and_count``."""
+    count = F.pmod(packed, F.lit(_COUNT_SPAN).cast("decimal(32,0)")).cast("bigint")
+    return F.when(count > 0, count - F.lit(_COUNT_SHIFT))

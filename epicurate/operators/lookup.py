@@ -1,12 +1,10 @@
 """Left lookups from a fact table to a small dimension.
 
-By default the join strategy is Spark's size-checked choice: the planner
-broadcasts a side whose measured size (file sizes for scans, estimates for
-derived tables) is under ``spark.sql.autoBroadcastJoinThreshold``, adaptive
-execution re-checks the actual size at run time, and anything larger is
-joined by shuffling both sides.  This costs no extra job.  Callers that want
-an explicit guarantee pass ``max_rows``: the dimension is then broadcast
-only after its row count has been checked against that bound.
+The join strategy is Spark's size-checked choice: the planner broadcasts a
+side whose measured size (file sizes for scans, estimates for derived tables)
+is under ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution
+re-checks the actual size at run time, and anything larger is joined by
+shuffling both sides.  This costs no extra job.
 
 Lookup keys are not deduplicated: a key listed k times yields k matches, as
 the reporting jobs require.  NULL keys never match.
@@ -19,32 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicurate.config import BROADCAST_ROW_LIMIT
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint if its size is within ``max_rows`` rows."""
-    return F.broadcast(dim) if has_at_most(dim, max_rows) else dim
-
-
-def lookup(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``on``.
-
-    With ``max_rows=None`` Spark's size check picks the strategy; with a
-    bound, ``dim`` is broadcast if a count shows it has at most that many rows.
-    """
-    return fact.join(dim if max_rows is None else bounded_broadcast(dim, max_rows), on, how)
+def lookup(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join ``fact`` to ``dim`` on ``on``."""
+    return fact.join(dim, on, how)
 
 
 def country_codes(countries: DataFrame, *columns: str) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epicurate import functions as X
+
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct full rows that occur more than once, with their number of copies."""
@@ -22,13 +24,13 @@ def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
 def conflicting_values(
     df: DataFrame, keys: Sequence[str], value: str, arrival: str
 ) -> DataFrame:
-    """Keys sent with at least two distinct non-NULL values of ``value``.
+    """Keys sent with at least two distinct non-NULL values of ``value`` (32-bit counts).
 
     ``latest_count`` is the value of the key's row that arrived last (greatest
     ``arrival``), ties going to the larger value; it is NULL when that row's
     value is NULL.
     """
-    latest = F.max_by(F.col(value), F.struct(F.col(arrival), F.col(value)))
+    latest = X.packed_count(F.max(X.arrival_and_count(arrival, value))).cast(df.schema[value].dataType)
     return (
         df.groupBy(*keys)
         .agg(

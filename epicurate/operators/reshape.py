@@ -13,8 +13,9 @@ def pivot_sum(
     keys: Sequence[str | Column],
     category: str,
     measure: str,
-    values: Sequence[str] | None = None,
+    values: Sequence[str],
     names: Mapping[str, str] | None = None,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key group, one summed ``measure`` column per ``category`` value.
 
@@ -22,22 +23,15 @@ def pivot_sum(
     rather than 0.  NULL keys form a group.  A group made only of rows whose
     category is not in ``values`` still yields a row with NULL cells.
 
-    With a fixed ``values`` list this is a single aggregation (partial
-    aggregation on the map side, one shuffle).  Without one, the distinct
-    categories are first collected in a separate job, as ``pivot`` does; the
-    column set then depends on the data.
+    This is a single aggregation (partial aggregation on the map side, one
+    shuffle); ``extra`` aggregates are taken along.
     """
-    if values is None:
-        found = df.where(F.col(category).isNotNull()).select(category).distinct().limit(10_001).collect()
-        if len(found) > 10_000:
-            raise ValueError(f"{category} has more than 10000 distinct values; pass values")
-        values = sorted(r[0] for r in found)
     names = dict(names or {})
     cells = [
         F.sum(F.when(F.col(category) == F.lit(v), F.col(measure))).alias(names.get(v, v))
         for v in values
     ]
-    return df.groupBy(*keys).agg(*cells)
+    return df.groupBy(*keys).agg(*cells, *extra)
 
 
 def conditional_split(df: DataFrame, column: str, branches: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:

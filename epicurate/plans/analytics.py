@@ -206,14 +206,14 @@ def cases_deaths_latest_corrections(
 
     Per (country, code, population, source, day) and indicator, the kept value
     is that of the last-arrived row (ties: larger count, NULL smallest).  Both
-    indicators are reduced in one aggregation with ``max_by``, which merges
+    indicators are reduced in one hash aggregation, which merges
     partial results per task, so no group is sorted or gathered whole.
     """
     kept = european_cases(cases, continent)
 
     def latest(indicator: str, name: str):
-        order = F.when(F.col("indicator") == F.lit(indicator), F.struct("published_at", "daily_count"))
-        return F.max_by(F.col("daily_count"), order).cast("bigint").alias(name)
+        sent = F.when(F.col("indicator") == F.lit(indicator), X.arrival_and_count("published_at", "daily_count"))
+        return X.packed_count(F.max(sent)).alias(name)
 
     wide = kept.groupBy(
         "country", F.col("country_code").alias("country_code_3_digit"), "population", "source",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicurate import functions as X
-from epicurate.config import read_table
+from epicurate.config import new_work_dir, read_table
 from epicurate.operators import profile, quality, weeks
 from epicurate.operators.reshape import branch_label
 from epicurate.plans.curated import population_shares
@@ -110,7 +110,9 @@ def write_quarantine(cases: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def quarantine_case_reports_query(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_case_reports(_cases_all(spark, root))
+    path = new_work_dir(spark, "quarantine")
+    write_quarantine(_cases_all(spark, root), path)
+    return files.read_curated(spark, path)
 
 
 def hospital_indicator_split_counts_query(spark: SparkSession, root: str) -> DataFrame:

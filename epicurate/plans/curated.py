@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -54,7 +55,7 @@ def european_cases(cases: DataFrame, continent: str = "Europe") -> DataFrame:
     return cases.where((F.col("continent") == continent) & F.col("country_code").isNotNull())
 
 
-def pivot_cases(kept: DataFrame) -> DataFrame:
+def pivot_cases(kept: DataFrame, *extra: Column) -> DataFrame:
     """Confirmed cases and deaths per (country, code, population, source, day)."""
     return pivot_sum(
         kept,
@@ -64,6 +65,7 @@ def pivot_cases(kept: DataFrame) -> DataFrame:
         "daily_count",
         [X.CONFIRMED_CASES, X.DEATHS],
         {X.CONFIRMED_CASES: "confirmed_cases", X.DEATHS: "deaths"},
+        extra,
     )
 
 
@@ -230,7 +232,7 @@ def _store(
     name: str,
     layout: Layout,
     sort_by: list[str],
-    register: str | None,
+    register: bool,
     metrics: dict[str, Column] | None = None,
 ) -> BuildResult:
     """Write the curated table, export it as header-less CSV, and register it.
@@ -245,14 +247,14 @@ def _store(
     path = layout.curated_path(relative)
     final = Observation(f"final_{name}_{uuid.uuid4().hex[:8]}")
     extra = [c.alias(k) for k, c in (metrics or {}).items()]
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by])
+    ordered = files.in_order(df, sort_by)
     observed = ordered.observe(final, F.count(F.lit(1)).alias("final"), *extra)
     files.write_curated(observed.drop(*[c for c in df.columns if c.startswith("_")]), path, layout.fmt)
     stored = files.read_curated(spark, path, layout.fmt)
     files.write_csv(stored, layout.presentation_path(relative), sort_by=sort_by)
-    if register is not None:
-        catalog.register_external(spark, CURATED_DATABASE, name, path, layout.fmt, replace=register == "replace")
-    counts = {k: int(v) for k, v in final.get.items()}
+    if register:
+        catalog.register_external(spark, CURATED_DATABASE, name, path, layout.fmt)
+    counts = {k: int(v or 0) for k, v in final.get.items()}
     return BuildResult(name, path, counts["final"], counts)
 
 
@@ -262,42 +264,45 @@ def build_cases_deaths(
     """Build, store, export and (re-)register the cases and deaths table.
 
     Row counts after filter, pivot and lookup are observed while the table is
-    written, so monitoring costs no extra pass over the feed.  The filter
-    count is taken below the aggregation; groups and joined rows are counted
-    on the written rows, where ``_copy`` numbers a group's lookup matches.
+    written, so monitoring costs no extra pass over the feed.  Every group
+    carries the number of its feed rows, and ``_copy`` numbers its lookup
+    matches, so each group counts once.
     """
-    filtered = Observation(f"cases_filtered_{uuid.uuid4().hex[:8]}")
-    kept = european_cases(feeds.cases(), continent).observe(filtered, F.count(F.lit(1)).alias("n"))
+    kept = european_cases(feeds.cases(), continent)
     codes = feeds.countries().select("country", "country_code_2_digit").withColumn(
         "_copy", F.row_number().over(Window.partitionBy("country").orderBy("country_code_2_digit")))
-    coded = lookup(pivot_cases(kept), codes, "country")
-    table = coded.select(*schemas.CASES_DEATHS_COLUMNS[:-1], X.load_date(run_date).alias("creat_dt"), "_copy")
-    metrics = {"pivoted": F.count(F.when(F.coalesce(F.col("_copy"), F.lit(1)) == 1, 1)),
+    coded = lookup(pivot_cases(kept, F.count(F.lit(1)).alias("_rows")), codes, "country")
+    table = coded.select(*schemas.CASES_DEATHS_COLUMNS[:-1], X.load_date(run_date).alias("creat_dt"), "_copy", "_rows")
+    once = F.coalesce(F.col("_copy"), F.lit(1)) == 1
+    metrics = {"filtered": F.sum(F.when(once, F.col("_rows"))), "pivoted": F.count(F.when(once, 1)),
                "joined": F.count(F.lit(1))}
-    result = _store(spark, table, "cases_deaths", layout, ["reported_date", "country"], "replace", metrics)
-    result.stage_counts["filtered"] = int(filtered.get["n"])
-    return result
+    return _store(spark, table, "cases_deaths", layout, ["reported_date", "country"], True, metrics)
 
 
 def build_hospital(spark: SparkSession, feeds: Feeds, layout: Layout, week_match: str = "parsed") -> list[BuildResult]:
     """Build the daily and the weekly hospital tables from one feed."""
-    hospital, countries = feeds.hospital(), feeds.countries()
-    daily = _store(spark, hospital_daily(hospital, countries), "hospital_admissions_daily", layout,
-                   ["reported_date", "country_code_2_digit"], "if_absent")
-    weekly = _store(spark, hospital_weekly(hospital, countries, feeds.calendar(), week_match),
-                    "hospital_admissions_weekly", layout,
-                    ["reported_week_start_date", "country_code_2_digit"], "if_absent")
-    return [daily, weekly]
+    return [build_hospital_daily(spark, feeds, layout), build_hospital_weekly(spark, feeds, layout, week_match)]
+
+
+def build_hospital_daily(spark: SparkSession, feeds: Feeds, layout: Layout) -> BuildResult:
+    table = hospital_daily(feeds.hospital(), feeds.countries())
+    return _store(spark, table, "hospital_admissions_daily", layout, ["reported_date", "country_code_2_digit"], True)
+
+
+def build_hospital_weekly(spark: SparkSession, feeds: Feeds, layout: Layout, week_match: str = "parsed") -> BuildResult:
+    table = hospital_weekly(feeds.hospital(), feeds.countries(), feeds.calendar(), week_match)
+    return _store(spark, table, "hospital_admissions_weekly", layout,
+                  ["reported_week_start_date", "country_code_2_digit"], True)
 
 
 def build_testing(spark: SparkSession, feeds: Feeds, layout: Layout, week_match: str = "parsed") -> BuildResult:
     table = testing_weekly(feeds.testing(), feeds.countries(), feeds.calendar(), week_match)
-    return _store(spark, table, "testing", layout, ["reported_week_start_date", "country_code_2_digit"], "if_absent")
+    return _store(spark, table, "testing", layout, ["reported_week_start_date", "country_code_2_digit"], True)
 
 
 def build_population(spark: SparkSession, feeds: Feeds, layout: Layout, year: int = 2019) -> BuildResult:
     table = population_by_age(feeds.population(), feeds.countries(), year)
-    return _store(spark, table, "population_by_age", layout, ["country"], None)
+    return _store(spark, table, "population_by_age", layout, ["country"], False)
 
 
 def register_curated(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -317,6 +322,31 @@ def register_curated(spark: SparkSession, layout: Layout) -> DataFrame:
 # registered queries over a folder of feed tables
 
 
+def _stored(spark: SparkSession, root: str, label: str, build: Callable[[Feeds, Layout], BuildResult]) -> DataFrame:
+    """Run a build into a new work folder and read the stored table back."""
+    return files.read_curated(spark, build(Feeds(spark, root), Layout.under(new_work_dir(spark, label))).path)
+
+
+def build_cases_deaths_query(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root, "cases", lambda feeds, layout: build_cases_deaths(spark, feeds, layout, today_utc()))
+
+
+def build_hospital_daily_query(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root, "hospital_daily", lambda feeds, layout: build_hospital_daily(spark, feeds, layout))
+
+
+def build_hospital_weekly_query(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root, "hospital_weekly", lambda feeds, layout: build_hospital_weekly(spark, feeds, layout))
+
+
+def build_testing_query(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root, "testing", lambda feeds, layout: build_testing(spark, feeds, layout))
+
+
+def build_population_query(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root, "population", lambda feeds, layout: build_population(spark, feeds, layout))
+
+
 def cases_deaths_query(spark: SparkSession, root: str, run_date: _dt.date | None = None) -> DataFrame:
     feeds = Feeds(spark, root)
     return cases_deaths(feeds.cases(), feeds.countries(), run_date or today_utc())

@@ -55,18 +55,17 @@ RESPONSE_FEED = _struct(
     ("country", S), ("Response_measure", S), ("date_start", DT), ("date_end", DT),
 )
 
-# Raw catalog declaration of the cases feed (bigint population, text date,
-# whole-number decimal rate).
+# Raw catalog declaration of the cases feed (bigint population, text date).
 CASES_FEED_CATALOG = _struct(
     ("country", S), ("country_code", S), ("continent", S), ("population", L),
-    ("indicator", S), ("daily_count", I), ("date", S), ("rate_14_day", T.DecimalType(10, 0)),
+    ("indicator", S), ("daily_count", I), ("date", S), ("rate_14_day", D),
     ("source", S),
 )
 
-# Raw catalog declaration of the hospital feed (bigint value).
+# Raw catalog declaration of the hospital feed.
 HOSPITAL_FEED_CATALOG = _struct(
     ("country", S), ("indicator", S), ("date", DT), ("year_week", S),
-    ("value", L), ("source", S), ("url", S),
+    ("value", D), ("source", S), ("url", S),
 )
 
 # Population cross-tab: the packed "<band>,<geo>" key, then one text column

@@ -19,13 +19,19 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 CSV_DIALECT = {**KEEP_SPACES, "quote": '"', "escape": '"'}
 
 
-def _sorted(df: DataFrame, sort_by: Sequence[str] | None) -> DataFrame:
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in sort_by]) if sort_by else df
+def in_order(df: DataFrame, sort_by: Sequence[str] | None) -> DataFrame:
+    """``df`` in the order of ``sort_by``, NULLs first.
+
+    The other columns follow as keys, so that the rows of one very common key
+    can be dealt to many tasks.
+    """
+    keys = [*sort_by, *(c for c in df.columns if c not in sort_by)] if sort_by else []
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys]) if keys else df
 
 
 def write_curated(df: DataFrame, path: str, fmt: str = "parquet", sort_by: Sequence[str] | None = None) -> None:
     """Replace the curated table at ``path`` (globally sorted when asked)."""
-    _sorted(df, sort_by).write.mode("overwrite").format(fmt).save(path)
+    in_order(df, sort_by).write.mode("overwrite").format(fmt).save(path)
 
 
 def read_curated(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -54,7 +60,7 @@ def write_csv(
     that downstream tools expect as one file); it funnels the data through one
     task, so it is meant for bounded inputs only.
     """
-    out = _sorted(df, sort_by)
+    out = in_order(df, sort_by)
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode("overwrite").options(**CSV_DIALECT).option("header", header).option("sep", sep)

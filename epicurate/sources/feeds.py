@@ -30,6 +30,9 @@ RAW_FILES = {
     "feed_manifest": "config/feed_manifest.json",
 }
 
+# The same tables as manifest landing names them, in one folder.
+LANDED_FILES = {name: path.rsplit("/", 1)[-1] for name, path in RAW_FILES.items()} | {"population_age": "population_by_age.tsv.gz"}
+
 DECLARED = {
     "case_reports": schemas.CASES_FEED,
     "hospital_reports": schemas.HOSPITAL_FEED,
@@ -48,17 +51,22 @@ def _project(df: DataFrame, schema: T.StructType, extra: tuple[str, ...] = ()) -
 
 @dataclass(frozen=True)
 class Feeds:
-    """The feeds under ``root``; ``fmt`` is ``parquet`` or ``csv`` (raw layer)."""
+    """The feeds under ``root``; ``fmt`` is ``parquet``, ``csv`` (raw layer) or ``landed`` (a landed manifest)."""
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
 
+    def _path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{(LANDED_FILES if self.fmt == 'landed' else RAW_FILES)[name]}"
+
     def table(self, name: str, extra: tuple[str, ...] = ()) -> DataFrame:
         if self.fmt == "parquet":
             df = read_table(self.spark, self.root, name)
             return _project(df, DECLARED[name], extra) if name in DECLARED else df
-        path = f"{self.root.rstrip('/')}/{RAW_FILES[name]}"
+        path = self._path(name)
+        if name == "population_age" and self.fmt == "landed":
+            return delimited.read_tsv_quoted(self.spark, path)
         if name == "population_age":
             return delimited.read_population_tsv(self.spark, path)
         if name == "testing_reports":
@@ -71,7 +79,7 @@ class Feeds:
         if self.fmt == "parquet":
             df = read_table(self.spark, self.root, name)
             return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-        return delimited.read_csv_strings(self.spark, f"{self.root.rstrip('/')}/{RAW_FILES[name]}")
+        return delimited.read_csv_strings(self.spark, self._path(name))
 
     def cases(self, with_arrival: bool = False) -> DataFrame:
         return self.table("case_reports", ("published_at",) if with_arrival else ())

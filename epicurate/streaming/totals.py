@@ -87,8 +87,7 @@ def _log(spark: SparkSession, state_root: str, upto: int | None) -> DataFrame:
 
 
 def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return log.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
 
 
 def compact_totals(

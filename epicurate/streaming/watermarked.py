@@ -1,17 +1,20 @@
-"""Low-latency daily cases and deaths: a stream that finalizes each day once
-the event-time watermark has passed it.
-
-Rows count only if they arrive within ``max_delay_days`` of their reported
-day (the delay is measured from the day to the UTC arrival date, so the rule
-does not depend on batch boundaries).  The watermark trails the latest
-reported day by the same delay; a day's totals are emitted once, in append
-mode, when it is final, and the file sink's log makes the output exactly
-once across restarts.  Days still open when the stream stops are emitted by
-a later run.
+"""Low-latency daily cases and deaths from a stream.
+
+A row counts only if it arrives within ``max_delay_days`` of its reported day,
+measured from the day to the UTC arrival date.  The rule looks at the row
+alone, so it does not depend on how rows fall into batches, and it closes
+every day by itself: once the days have passed, no later row can change its
+totals.  A stream-wide watermark would not do: one row dated in the future
+would close days that still receive rows.
+
+Open days are readable too.  Progress is checkpointed, and a restart resumes
+after the last committed batch.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,36 +22,35 @@ from pyspark.sql.streaming import StreamingQuery
 from epicurate import functions as X
 from epicurate import schemas
 from epicurate.plans.curated import european_cases
-from epicurate.streaming.totals import read_feed_stream
+from epicurate.streaming.totals import current_totals, read_feed_stream, start_totals
+
+KEYS = ["country", "country_code", "population", "source", "reported_date"]
+VALUES = ["confirmed_cases", "deaths"]
 
 
-def start_watermarked_cases(
+def start_timely_cases(
     spark: SparkSession,
     source: str,
-    sink_root: str,
+    state_root: str,
     max_delay_days: int = 7,
     files_per_batch: int | None = None,
     available_now: bool = True,
     continent: str = "Europe",
 ) -> StreamingQuery:
-    """Start the watermarked daily build; finalized days land under ``sink_root/table``."""
+    """Keep the totals of timely rows current from the feed under ``source``."""
     feed = read_feed_stream(spark, source, schemas.CASES_FEED_ARRIVING, files_per_batch)
     timely = european_cases(feed, continent).where(
         F.col("date").isNotNull() & (X.delay_days("date", "published_at") <= max_delay_days))
-    timed = timely.withColumn("_day", F.col("date").cast("timestamp")).withWatermark("_day", f"{max_delay_days} days")
-    daily = timed.groupBy("country", "country_code", "population", "source", "_day").agg(
-        F.sum(F.when(F.col("indicator") == F.lit(X.CONFIRMED_CASES), F.col("daily_count"))).alias("confirmed_cases"),
-        F.sum(F.when(F.col("indicator") == F.lit(X.DEATHS), F.col("daily_count"))).alias("deaths"),
-    ).select("country", "country_code", "population", "source", F.to_date("_day").alias("reported_date"),
-             "confirmed_cases", "deaths")
-    writer = (
-        daily.writeStream.outputMode("append").format("parquet")
-        .option("path", f"{sink_root}/table").option("checkpointLocation", f"{sink_root}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def finalized_days(spark: SparkSession, sink_root: str) -> DataFrame:
-    """The days emitted so far."""
-    return spark.read.parquet(f"{sink_root}/table")
+    sums = [F.sum(F.when(F.col("indicator") == F.lit(text), F.col("daily_count"))).alias(name)
+            for text, name in ((X.CONFIRMED_CASES, "confirmed_cases"), (X.DEATHS, "deaths"))]
+    return start_totals(timely.withColumnRenamed("date", "reported_date"), KEYS, sums, state_root, available_now)
+
+
+def timely_cases(
+    spark: SparkSession, state_root: str, final_on: _dt.date | None = None, max_delay_days: int = 7
+) -> DataFrame:
+    """Totals as of the last committed batch; with ``final_on``, only of the days that are closed on that date."""
+    totals = current_totals(spark, state_root, KEYS, VALUES)
+    if final_on is None:
+        return totals
+    return totals.where(F.date_add("reported_date", max_delay_days) < F.lit(final_on))

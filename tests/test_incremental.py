@@ -73,23 +73,23 @@ def test_merge_day_by_day_equals_batch_and_reload_is_noop(spark, scratch_dir):
     assert alpha[0]["confirmed_cases"] == 18 and alpha[0]["last_published_at"] == _ts(5).replace(tzinfo=None)
 
 
-def test_watermarked_stream_finalizes_closed_days(spark, scratch_dir):
-    work = os.path.join(scratch_dir, f"wm-{uuid.uuid4().hex[:8]}")
+def test_timely_stream_equals_the_batch_result(spark, scratch_dir):
+    work = os.path.join(scratch_dir, f"timely-{uuid.uuid4().hex[:8]}")
     D = dt.date
-    rows = [("Alpha", "ALP", "Europe", 1, "confirmed cases", n, D(2020, 3, d), None, "reg",
-             dt.datetime(2020, 3, d, 6) + dt.timedelta(days=lag))
-            for d, n, lag in [(1, 5, 1), (1, 7, 9), (2, 3, 1), (20, 1, 1)]]
-    feed = fx.cases_arriving(spark, rows)
-    feed.write.parquet(f"{work}/source/chunk-0")
-    watermarked.start_watermarked_cases(spark, f"{work}/source/*", f"{work}/sink").awaitTermination()
-    feed.limit(0).write.parquet(f"{work}/source/chunk-1")
-    watermarked.start_watermarked_cases(spark, f"{work}/source/*", f"{work}/sink").awaitTermination()
-    emitted = watermarked.finalized_days(spark, f"{work}/sink").collect()
-    final = {r["reported_date"]: r["confirmed_cases"] for r in emitted}
-    batch = {r["reported_date"]: r["confirmed_cases"] for r in analytics.cases_daily_watermarked(feed).collect()}
-    assert batch == {D(2020, 3, 1): 5, D(2020, 3, 2): 3, D(2020, 3, 20): 1}
-    assert all(final[d] == batch[d] for d in final)
-    assert D(2020, 3, 1) in final and D(2020, 3, 20) not in final
+    # Made-up rows: on the seventh day, too late, dated after their arrival, and of the last day.
+    rows = [[(1, 5, 1), (2, 3, 1), (25, 9, -20)], [(1, 7, 7), (1, 100, 8), (6, 2, 3)], [(20, 1, 1)]]
+    whole = []
+    for i, chunk in enumerate(rows):
+        part = [("Alpha", "ALP", "Europe", 1, "confirmed cases", n, D(2020, 3, d), None, "reg",
+                 dt.datetime(2020, 3, d, 6, tzinfo=dt.timezone.utc) + dt.timedelta(days=lag)) for d, n, lag in chunk]
+        whole += part
+        fx.cases_arriving(spark, part).write.parquet(f"{work}/source/chunk-{i}")
+        watermarked.start_timely_cases(spark, f"{work}/source/*", f"{work}/state").awaitTermination()
+    got = watermarked.timely_cases(spark, f"{work}/state")
+    assert _rows(got) == _rows(analytics.cases_daily_watermarked(fx.cases_arriving(spark, whole)))
+    assert {r.reported_date.day: r.confirmed_cases for r in got.collect()} == {1: 12, 2: 3, 6: 2, 20: 1, 25: 9}
+    closed = watermarked.timely_cases(spark, f"{work}/state", final_on=D(2020, 3, 10))
+    assert {r.reported_date.day for r in closed.collect()} == {1, 2}
 
 
 def test_hospital_stream_counts_lookup_copies_across_restarts(spark, scratch_dir):

@@ -138,3 +138,39 @@ def test_manifest_conflicting_targets_are_not_landed(spark):
         [("a/x.csv", "x.csv"), ("b/x.csv", "x.csv"), ("a/y.csv", "y.csv"), (None, None)], schemas.FEED_MANIFEST)
     plan = {(r["RelativeURL"], r["status"]) for r in manifest.plan_landing(entries).collect()}
     assert plan == {("a/x.csv", "conflict"), ("b/x.csv", "conflict"), ("a/y.csv", "landed"), (None, "skipped")}
+    with pytest.raises(ValueError, match="x.csv"):
+        manifest.ingest_manifest(spark, entries, "unused", "unused")
+
+
+def test_landed_feed_of_many_files_reads_back_whole(spark, scratch_dir):
+    from epicurate.sinks.files import write_csv
+
+    work = f"{scratch_dir}/landing-{uuid.uuid4().hex[:8]}"
+    feed = spark.range(1000).selectExpr("CAST(id AS string) AS id", "concat(' a,\"b\" ', id) AS text")
+    write_csv(feed.repartition(7), f"{work}/source/ids", header=True)
+    entries = spark.createDataFrame([("ids", "ids.csv"), ("ids", "ids.csv")], schemas.FEED_MANIFEST)
+    report = manifest.ingest_manifest(spark, entries, f"{work}/source", f"{work}/raw").collect()
+    assert [r.rows for r in report] == [1000]
+    assert sorted(delimited.read_csv_strings(spark, f"{work}/raw/ids.csv").collect()) == sorted(feed.collect())
+
+
+def test_name_reads_the_latest_build(spark, scratch_dir):
+    from epicurate.sinks import catalog, files
+
+    work = f"{scratch_dir}/names-{uuid.uuid4().hex[:8]}"
+    for folder, rows in (("a", 3), ("a", 5), ("b", 9)):
+        files.write_curated(spark.range(rows), f"{work}/{folder}")
+        name = catalog.register_external(spark, "rebuilt", "numbers", f"{work}/{folder}")
+        assert spark.table(name).count() == rows
+
+
+def test_curated_builds_survive_an_empty_selection(spark, scratch_dir, sf001):
+    import datetime as dt
+
+    from epicurate.config import Layout
+    from epicurate.plans import curated
+    from epicurate.sources.feeds import Feeds
+
+    layout = Layout.under(f"{scratch_dir}/empty-{uuid.uuid4().hex[:8]}")
+    built = curated.build_cases_deaths(spark, Feeds(spark, sf001), layout, dt.date(2024, 1, 1), continent="Nowhere")
+    assert built.rows == 0 and set(built.stage_counts.values()) == {0}
