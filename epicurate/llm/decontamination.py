@@ -156,9 +156,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 3, least: fl
     counts.
 
     Null and empty texts hold nothing, and items of fewer than ``seed`` words
-    are too short to tell.  Repeated rows give one result.
+    are too short to tell.  Rows without an id are left out.  Repeated rows
+    give one result.
     """
-    docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text").where("item_id IS NOT NULL")
+    docs, benchmark = docs.select("doc_id", "text").where("doc_id IS NOT NULL"), benchmark.select("item_id", "text").where("item_id IS NOT NULL")
     blocks = (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     found = []
     for block in range(blocks):

@@ -9,7 +9,9 @@ one *run*, keyed by that seed.  Equal windows have equal seeds, so:
 2. runs with the same content form a class, which is settled once for all its
    members however many copies there are;
 3. only classes that share a seed with a different class are compared window
-   by window, from one member's text each.
+   by window, from one member's text each;
+4. a seed with very many classes, such as one in a notice that half of the
+   corpus carries, is settled by counting its windows over all tasks.
 
 The comparison in step 3 is the caller's; it sees complete seed groups.
 """
@@ -20,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epicurate.config import new_work_dir
@@ -29,6 +31,12 @@ from epicurate.llm import texts as T
 _RUN = "doc_id long, start int, n int, key long, content long"
 _PIECE = "key long, content long, copies long, first_doc long, n int, piece binary"
 VERDICT = "key long, content long, low int, high int, first_doc long"
+_WINDOW = "key long, content long, first_doc long, low int, name long"
+
+#: Classes of one seed that a task compares at once.
+GROUP_CLASSES = 4096
+#: Bits of a seed's hash that its position replaces; the same for all texts, so equal windows choose alike.
+_POSITION_BITS = np.uint64(32)
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
@@ -59,9 +67,8 @@ def window_runs(symbols: np.ndarray, first: np.ndarray, window: int, seed: int)
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = T.Hashes(symbols)
     seeds = hashes.of_length(seed)
-    bits = np.uint64(len(seeds).bit_length())
-    low = sliding_min((seeds >> bits << bits) | np.arange(len(seeds), dtype=np.uint64), window - seed + 1)
-    low &= (np.uint64(1) << bits) - np.uint64(1)
+    low = sliding_min((seeds >> _POSITION_BITS << _POSITION_BITS) | np.arange(len(seeds), dtype=np.uint64), window - seed + 1)
+    low &= (np.uint64(1) << _POSITION_BITS) - np.uint64(1)
     marks = np.zeros(len(low) + 2, np.int64)
     long_enough = first[1:] - first[:-1] >= window
     marks[first[:-1][long_enough] + 1] += 1
@@ -103,14 +110,17 @@ def _runs(batches: Iterator[pa.RecordBatch], unit: str, window: int, seed: int)
             ["doc_id", "start", "n", "key", "content"])
 
 
+def _listed(listed: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs listed with each text, with text number, start and window count."""
+    run = listed.flatten()
+    start, n = (run.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("start", "n"))
+    return run, np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy())), start, n
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
     """The content of the runs listed with each text."""
     for batch in T.slices(batches):
-        listed = batch.column(2)
-        counts = np.diff(listed.offsets.to_numpy())
-        run = listed.flatten()
-        start, n = (run.field(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("start", "n"))
-        text = np.repeat(np.arange(batch.num_rows), counts)
+        run, text, start, n = _listed(batch.column(2))
         if unit == "byte":
             data, at = T.bytes_of(batch.column(1))
             low = at[text] + start
@@ -124,6 +134,38 @@ def _pieces(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterat
             ["key", "content", "copies", "first_doc", "n", "piece"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
+    """Every window of the runs listed with each text, named by its hash."""
+    for batch in T.slices(batches):
+        run, text, start, n = _listed(batch.column(2))
+        symbols, first = _symbols(batch.column(1), unit)
+        low = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        names = T.Hashes(symbols).of_length(window)[np.repeat(first[text] + start, n) + low]
+        own = run.take(pa.array(np.repeat(np.arange(len(n)), n)))
+        yield pa.RecordBatch.from_arrays(
+            [*(own.field(name) for name in ("key", "content", "first_doc")), pa.array(low.astype(np.int32)), pa.array(names.view(np.int64))],
+            ["key", "content", "first_doc", "low", "name"])
+
+
+def _count_windows(windows: DataFrame, across: bool) -> DataFrame:
+    """Rows of ``VERDICT`` from one row a window; equal windows are added up in every task before they meet."""
+    totals = windows.groupBy("key", "name").agg(F.count("*").alias("times"), F.min("first_doc").alias("smallest"))
+    found = windows.join(store(totals.where("times > 1").drop("times"), "repeated-windows"), ["key", "name"])
+    if across:
+        found = found.where("smallest < first_doc").withColumn("first_doc", F.col("smallest"))
+    stretch = ["key", "content", "first_doc"]
+    before = F.row_number().over(Window.partitionBy(stretch).orderBy("low"))
+    return found.select(*stretch, "low", (F.col("low") - before).alias("shift")).groupBy(*stretch, "shift").agg(
+        F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("shift")
+
+
+def _with_runs(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The text of the first holder of every class, with the runs that stand for the classes."""
+    listed = classes.groupBy(F.col("first_doc").alias("doc_id")).agg(
+        F.collect_list(F.struct("key", "content", "copies", "first_doc", "start", "n")).alias("runs"))
+    return docs.join(listed, "doc_id").select("doc_id", "text", "runs")
+
+
 def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: bool,
                    compare: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
     """``doc_id, spans``: the stretches of windows of each text that are repeats.
@@ -133,22 +175,23 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     also starts anywhere else.  ``compare`` gets pieces of whole seed groups
     and returns rows of ``VERDICT``: stretches of windows of a class, with the
     smallest id of a text that holds them (any id below all others will do
-    where ``across`` is off).
+    where ``across`` is off).  Texts without an id are left out.
     """
+    docs = docs.where("doc_id IS NOT NULL")
     runs = docs.mapInArrow(lambda batches: _runs(batches, unit, window, seed), _RUN)
     repeated = F.min("doc_id") < F.max("doc_id") if across else F.count("*") > 1
     # Stored, so that the join below can split a seed that very many runs share.
-    shared = store(runs.groupBy("key").agg(repeated.alias("repeated")).where("repeated").select("key"), "shared-seeds")
+    shared = store(runs.groupBy("key").agg(repeated.alias("repeated"), F.count("*").alias("runs")).where("repeated").drop("repeated"), "shared-seeds")
     runs = store(runs.join(shared, "key", "left_semi"), "shared-runs")
+    busy = runs.join(shared.where(F.col("runs") > GROUP_CLASSES), "key", "left_semi").select("key", "content").distinct()
+    crowded = store(busy.groupBy("key").count().where(F.col("count") > GROUP_CLASSES).select("key"), "crowded-seeds")
 
     classes = runs.groupBy("key", "content").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"),
         F.min_by("start", "doc_id").alias("start"), F.min("n").alias("n"))
     mixed = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
-    listed = classes.join(mixed, "key", "left_semi").groupBy(F.col("first_doc").alias("doc_id")).agg(
-        F.collect_list(F.struct("key", "content", "copies", "first_doc", "start", "n")).alias("runs"))
-    pieces = docs.join(listed, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        lambda batches: _pieces(batches, unit, window), _PIECE)
+    compared_in_groups = classes.join(mixed, "key", "left_semi").join(crowded, "key", "left_anti")
+    pieces = _with_runs(docs, compared_in_groups).mapInArrow(lambda batches: _pieces(batches, unit, window), _PIECE)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in T.whole_groups(batches, "key"):
@@ -157,6 +200,9 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     compared = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(solve, VERDICT)
     same = classes.where("copies > 1").select("key", "content", F.lit(0).alias("low"), F.col("n").alias("high"), "first_doc")
     verdicts = same.unionByName(compared)
+    if not crowded.isEmpty():
+        windows = _with_runs(docs, classes.join(crowded, "key", "left_semi")).mapInArrow(lambda batches: _windows(batches, unit, window), _WINDOW)
+        verdicts = verdicts.unionByName(_count_windows(store(windows, "crowded-windows"), across))
     found = runs.join(verdicts, ["key", "content"])
     if across:
         found = found.where("doc_id > first_doc")

@@ -147,7 +147,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, seed: int = SEED
     never cross texts and are judged on the input.  ``n_spans`` counts the
     maximal removed runs and ``kept`` is what remains, as bytes.
 
-    A null text is empty.  Texts shorter than ``length`` stay whole.  A row
+    A null text is empty.  Texts shorter than ``length`` stay whole, and so do
+    rows without an id, which are compared with nothing.  A row
     that occurs twice is two texts with the same id; both lose what they
     share.  Other columns of ``docs`` are ignored.
     """
@@ -185,7 +186,7 @@ def shorten(docs: DataFrame, length: int = 200, seed: int = SEED_BYTES) -> DataF
 
     A character goes if all its bytes do.  ``n_chars``, where it is a column,
     follows the new text.  Texts without repeated strings stay as they are,
-    null ones too.
+    null ones and rows without an id too.
     """
     extra = next(name for name in (f"spans_{k}" for k in range(len(docs.columns) + 1)) if name not in docs.columns)
     none = F.array().cast("array<struct<low:int,high:int>>")

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from epicurate.llm import repeats
 from epicurate.llm.substrings import passages_removed, remove_repeated_passages
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -44,6 +45,18 @@ def test_small_windows_match_brute_force(spark):
     assert got == expected(rows, 8)
 
 
+def test_crowded_seeds_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_CLASSES", 3)
+    random.seed(4)
+    common = "q w e r t y u i o p a s d".split()
+    rows = [(i, " ".join([*random.choices("abc", k=9), *common[random.randint(0, 3):], *random.choices("abc", k=9)])) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (None, rows[3][1])], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(r.kept_text.encode()).hexdigest())
+           for r in remove_repeated_passages(docs, window=8, seed=3).collect()}
+    assert got.pop(None)[1] == 0  # a row without an id stays whole
+    assert got == expected(rows, 8)
+
+
 def test_no_rows(spark):
     assert passages_removed(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from epicurate.llm import repeats
 from epicurate.llm.suffixes import remove_repeated_strings, strings_removed, suffix_order
 
 
@@ -47,6 +48,18 @@ def test_short_strings_match_brute_force(spark):
     assert got == expected(rows, 12)
 
 
+def test_crowded_seeds_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_CLASSES", 3)
+    random.seed(6)
+    common = "the notice that every text of this table carries"
+    rows = [(i, "".join([*random.choices("abé", k=20), common[random.randint(0, 9):], *random.choices("abé", k=20)])) for i in range(40)]
+    docs = spark.createDataFrame([*rows, (None, rows[3][1])], "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())
+           for r in remove_repeated_strings(docs, length=12, seed=4).collect()}
+    assert got.pop(None)[1:3] == (0, 0)  # a row without an id stays whole
+    assert got == expected(rows, 12)
+
+
 def test_no_rows(spark):
     assert strings_removed(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
