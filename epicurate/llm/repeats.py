@@ -159,11 +159,10 @@ def _count_windows(windows: DataFrame, across: bool) -> DataFrame:
         F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("shift")
 
 
-def _with_runs(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The text of the first holder of every class, with the runs that stand for the classes."""
-    listed = classes.groupBy(F.col("first_doc").alias("doc_id")).agg(
+def _by_text(classes: DataFrame) -> DataFrame:
+    """The first holder of every class, with the runs that stand for the classes."""
+    return classes.groupBy(F.col("first_doc").alias("doc_id")).agg(
         F.collect_list(F.struct("key", "content", "copies", "first_doc", "start", "n")).alias("runs"))
-    return docs.join(listed, "doc_id").select("doc_id", "text", "runs")
 
 
 def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: bool,
@@ -191,7 +190,7 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
         F.min_by("start", "doc_id").alias("start"), F.min("n").alias("n"))
     mixed = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
     compared_in_groups = classes.join(mixed, "key", "left_semi").join(crowded, "key", "left_anti")
-    pieces = _with_runs(docs, compared_in_groups).mapInArrow(lambda batches: _pieces(batches, unit, window), _PIECE)
+    pieces = docs.join(_by_text(compared_in_groups), "doc_id").select("doc_id", "text", "runs").mapInArrow(lambda batches: _pieces(batches, unit, window), _PIECE)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in T.whole_groups(batches, "key"):
@@ -201,7 +200,9 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     same = classes.where("copies > 1").select("key", "content", F.lit(0).alias("low"), F.col("n").alias("high"), "first_doc")
     verdicts = same.unionByName(compared)
     if not crowded.isEmpty():
-        windows = _with_runs(docs, classes.join(crowded, "key", "left_semi")).mapInArrow(lambda batches: _windows(batches, unit, window), _WINDOW)
+        # Stored, so that Spark knows its size and moves the texts only if it is large.
+        listed = store(_by_text(classes.join(crowded, "key", "left_semi")), "crowded-runs")
+        windows = docs.join(listed, "doc_id").select("doc_id", "text", "runs").mapInArrow(lambda batches: _windows(batches, unit, window), _WINDOW)
         verdicts = verdicts.unionByName(_count_windows(store(windows, "crowded-windows"), across))
     found = runs.join(verdicts, ["key", "content"])
     if across:
