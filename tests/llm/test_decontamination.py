@@ -64,3 +64,9 @@ def test_verbatim_items_are_all_found(spark, scale):
     got = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark).collect()}
     assert wanted and wanted <= got
     assert len(got) < 1.2 * len(wanted) + 3
+
+
+def test_rows_without_an_id_are_left_out(spark):
+    docs = spark.createDataFrame([(None, "one two three four five"), (2**60 + 1, "so one two three four five")], "doc_id long, text string")
+    found = contaminated(docs.coalesce(1), spark.createDataFrame([(1, "one two three four five")], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(2**60 + 1, 1)]
