@@ -1,10 +1,11 @@
 """Training documents that hold passages of a benchmark, edited or not.
 
-Short runs of words from the benchmark items are seeds.  Each item drops the
-seeds that the corpus uses far more often than its others, so everyday phrases
-start no search, yet an item that leaked everywhere is still found.  Where a
-seed occurs in a document, the passage around it is aligned with the item by the
-Smith-Waterman method, which tolerates changed, missing and added words.
+Short runs of words from the benchmark items are seeds.  Where a seed occurs in
+a document, however common it is, the passage around it is aligned with the item
+by the Smith-Waterman method, which tolerates changed, missing and added words.
+Everyday phrases occur in many passages that hold little else of the item.  An
+upper bound of the score, from the item's words that the passage holds in any
+order, rules these out before the alignment and never a passage that would count.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from epicurate.llm import texts as T
 BLOCK_BYTES = 4 << 20
 #: Longer items are aligned in pieces of this many words.
 PIECE_WORDS = 64
-#: A seed is rare if it occurs at most this many times as often as the median of its item's seeds that occur.
-RARE = 10
+#: Pairs of a seed's place and a piece that are looked at together.
+PAIRS = 1 << 20
 #: What a pair of words adds to an alignment: equal, different, or one of them missing.
 EQUAL, DIFFERENT, MISSING = 2, -1, -1
 
@@ -52,24 +53,12 @@ class Items:
         counts = np.maximum(self.end - self.start - seed + 1, 0)
         self.piece = np.repeat(np.arange(len(counts)), counts)
         self.offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        self._order(seeds[self.start[self.piece] + self.offset] if len(self.piece) else np.zeros(0, np.uint64))
-
-    def _order(self, hashes: np.ndarray) -> None:
+        hashes = seeds[self.start[self.piece] + self.offset] if len(self.piece) else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.piece, self.offset = hashes[order], self.piece[order], self.offset[order]
         self.maybe = np.zeros(1 << 20, bool)  # most words of a corpus are ruled out by this alone
         self.maybe[self.hashes & np.uint64((1 << 20) - 1)] = True
 
-    def keep_rare(self, counts: dict[int, int]) -> None:
-        """Keep the rare seeds of each piece; ``counts`` says how often the corpus holds each seed."""
-        often = np.array([counts.get(h, 0) for h in self.hashes.view(np.int64).tolist()], np.int64)
-        keep = often > 0
-        for piece in np.unique(self.piece[keep]):
-            own = np.flatnonzero((self.piece == piece) & keep)
-            keep[own] = often[own] <= RARE * np.median(often[own])
-        self.piece, self.offset = self.piece[keep], self.offset[keep]
-        self._order(self.hashes[keep])
-
     def occurrences(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Places in ``words`` where a seed starts within one text."""
         seeds = T.Hashes(words).of_length(self.seed)
@@ -100,47 +89,60 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, end
 
 
-def _count(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
-    for batch in T.slices(batches):
-        words, first = _words(batch.column(1))
-        at = items.occurrences(words, first)
-        found, counts = np.unique(T.Hashes(words).of_length(items.seed)[at], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["seed", "times"])
+def most(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """An upper bound of each row pair's alignment score: the best stretch of the item if words may match in any order."""
+    row, low = np.arange(len(items))[:, None], np.uint64(4095)  # words that share their low bits only raise the bound
+    held = np.zeros((len(items), 4096), bool)
+    held[row, (passages & low).astype(np.int64)] = True
+    total = np.zeros((len(items), items.shape[1] + 1), np.int32)
+    equal = held[row, (items & low).astype(np.int64)] & (items != 0)
+    np.cumsum(np.where(equal, EQUAL, max(DIFFERENT, MISSING)), axis=1, out=total[:, 1:])
+    return (total - np.minimum.accumulate(total, axis=1)).max(1)
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
+def _places(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts, pieces that share a seed with them, and where the piece would begin, in steps of its length."""
     length = items.end - items.start
-    for batch in T.slices(batches):
-        words, first = _words(batch.column(1))
-        at = items.occurrences(words, first)
-        seeds = T.Hashes(words).of_length(items.seed)[at]
-        low, high = np.searchsorted(items.hashes, seeds), np.searchsorted(items.hashes, seeds, "right")
-        many = high - low
+    places = items.occurrences(words, first)
+    seeds = T.Hashes(words).of_length(items.seed)[places]
+    lows = np.searchsorted(items.hashes, seeds)
+    counts = np.searchsorted(items.hashes, seeds, "right") - lows
+    part = np.cumsum(counts) // PAIRS
+    for some in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1):
+        if not len(some):
+            continue
+        at, low, many = places[some], lows[some], counts[some]
         entry = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         at, piece = np.repeat(at, many), items.piece[entry]
         text = np.searchsorted(first, at, "right") - 1
-        # Where the piece would begin, in steps of its length: one passage covers all seeds of a step.
         step = (at - items.offset[entry] - first[text]) // length[piece]
-        text, piece, step = np.unique(np.column_stack([text, piece, step]), axis=0).T if len(text) else (text, piece, step)
-        slack = length[piece] // 4 + 2
-        begin = np.maximum(first[text] + step * length[piece] - slack, first[text])
-        stop = np.minimum(first[text] + (step + 2) * length[piece] + slack, first[text + 1])
-        columns = [[], [], [], [], []]
-        for some in np.array_split(np.argsort(length[piece], kind="stable"), len(piece) // 1000 + 1):
-            if not len(some):
-                continue
-            own, width = piece[some], np.arange(length[piece[some]].max())
-            place = items.start[own][:, None] + width
-            rows = np.where(place < items.end[own][:, None], items.words[np.minimum(place, len(items.words) - 1)], np.uint64(0))
-            place = begin[some][:, None] + np.arange((stop - begin)[some].max())
-            passages = np.where(place < stop[some][:, None], words[np.minimum(place, len(words) - 1)], np.uint64(1))
-            best, end = align(rows, passages)
-            score = best / (EQUAL * length[own])
-            near = score >= least
-            ids = batch.column(0).to_numpy()
-            for column, values in zip(columns, (ids[text[some]], items.ids[items.item[own]], score, begin[some] - first[text[some]] + end, length[own])):
-                column.append(values[near])
-        if columns[0]:
+        yield tuple(np.unique(np.column_stack([text, piece, step]), axis=0).T)
+
+
+def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
+    length = items.end - items.start
+    for batch in T.slices(batches):
+        words, first = _words(batch.column(1))
+        ids = batch.column(0).to_numpy()
+        for text, piece, step in _places(items, words, first):
+            # One passage covers all seeds of a step.
+            slack = length[piece] // 4 + 2
+            begin = np.maximum(first[text] + step * length[piece] - slack, first[text])
+            stop = np.minimum(first[text] + (step + 2) * length[piece] + slack, first[text + 1])
+            columns = [[], [], [], [], []]
+            for some in np.array_split(np.argsort(length[piece], kind="stable"), len(piece) // 1000 + 1):
+                own, width = piece[some], np.arange(length[piece[some]].max())
+                place = items.start[own][:, None] + width
+                rows = np.where(place < items.end[own][:, None], items.words[np.minimum(place, len(items.words) - 1)], np.uint64(0))
+                place = begin[some][:, None] + np.arange((stop - begin)[some].max())
+                passages = np.where(place < stop[some][:, None], words[np.minimum(place, len(words) - 1)], np.uint64(1))
+                may = most(rows, passages) / (EQUAL * length[own]) >= least
+                some, own = some[may], own[may]
+                best, end = align(rows[may], passages[may])
+                score = best / (EQUAL * length[own])
+                near = score >= least
+                for column, values in zip(columns, (ids[text[some]], items.ids[items.item[own]], score, begin[some] - first[text[some]] + end, length[own])):
+                    column.append(values[near])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["doc_id", "item_id", "score", "last_word", "n_words"])
 
 
@@ -165,8 +167,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 3, least: fl
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
         items = Items(rows.column("item_id").to_numpy().astype(np.int64), rows.column("text").combine_chunks().cast(pa.string()), seed)
-        used = docs.mapInArrow(lambda batches, items=items: _count(batches, items), "seed long, times long")
-        items.keep_rare({r.seed: r.times for r in used.groupBy("seed").agg(F.sum("times").alias("times")).toLocalIterator()})
         found.append(docs.mapInArrow(lambda batches, items=items: _search(batches, items, least),
                                      "doc_id long, item_id long, score double, last_word long, n_words long"))
     best = F.max_by(F.struct("last_word", "n_words"), "score")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from epicurate.llm import decontamination
-from epicurate.llm.decontamination import DIFFERENT, EQUAL, MISSING, align, contaminated
+from epicurate.llm.decontamination import DIFFERENT, EQUAL, MISSING, align, contaminated, most
 
 
 def test_alignment_matches_the_plain_recurrence():
@@ -21,8 +21,10 @@ def test_alignment_matches_the_plain_recurrence():
         for i, x in enumerate(a, 1):
             for j, y in enumerate(b, 1):
                 table[i][j] = max(0, table[i - 1][j - 1] + (EQUAL if x == y else DIFFERENT), table[i - 1][j] + MISSING, table[i][j - 1] + MISSING)
-        best, _ = align(np.array([a + [0, 0]], np.uint64), np.array([b + [1]], np.uint64))
+        pair = np.array([a + [0, 0]], np.uint64), np.array([b + [1]], np.uint64)
+        best, _ = align(*pair)
         assert best[0] == max(map(max, table))
+        assert most(*pair)[0] >= best[0]
 
 
 @pytest.mark.parametrize("block", [4 << 20, 300])
@@ -70,3 +72,15 @@ def test_rows_without_an_id_are_left_out(spark):
     docs = spark.createDataFrame([(None, "one two three four five"), (2**60 + 1, "so one two three four five")], "doc_id long, text string")
     found = contaminated(docs.coalesce(1), spark.createDataFrame([(1, "one two three four five")], "item_id long, text string"))
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(2**60 + 1, 1)]
+
+
+@pytest.mark.parametrize("pairs", [1 << 20, 50])
+def test_many_edited_copies_beside_an_exact_one(spark, pairs, monkeypatch):
+    monkeypatch.setattr(decontamination, "PAIRS", pairs)
+    item = [f"word{k}" for k in range(20)]
+    edited = ["other" if k in (3, 7, 11, 15) else word for k, word in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(k, f"text {k} {' '.join(edited)} ends") for k in range(1, 1001)]
+    rows += [(k, f"text {k} {' '.join(item[:3])} and nothing else of it") for k in range(2000, 2100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {0: 1.0} | dict.fromkeys(range(1, 1001), 0.7)
