@@ -22,7 +22,7 @@ from epicurate.llm import texts as T
 
 #: Bytes of benchmark text sent to every task at once; a larger benchmark is searched for in several blocks.
 BLOCK_BYTES = 4 << 20
-#: Longer items are aligned in pieces of this many words.
+#: Longer items are aligned in pieces of this many words; the last one reaches back into the one before to be as long.
 PIECE_WORDS = 64
 #: Pairs of a seed's place and a piece that are looked at together.
 PAIRS = 1 << 20
@@ -46,8 +46,8 @@ class Items:
     def __init__(self, ids: np.ndarray, texts: pa.Array, seed: int):
         words, first = _words(texts)
         self.ids, self.words, self.seed = ids, words, seed
-        pieces = [(item, start, min(start + PIECE_WORDS, first[item + 1]))
-                  for item in range(len(ids)) for start in range(first[item], max(first[item] + 1, first[item + 1] - seed + 1), PIECE_WORDS)]
+        pieces = [(item, max(begin, min(start, end - PIECE_WORDS)), min(start + PIECE_WORDS, end))
+                  for item, (begin, end) in enumerate(zip(first[:-1], first[1:])) for start in range(begin, max(begin + 1, end), PIECE_WORDS)]
         self.item, self.start, self.end = np.array(pieces, np.int64).reshape(-1, 3).T
         seeds = T.Hashes(words).of_length(seed)
         counts = np.maximum(self.end - self.start - seed + 1, 0)

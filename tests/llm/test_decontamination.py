@@ -84,3 +84,12 @@ def test_many_edited_copies_beside_an_exact_one(spark, pairs, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert {r.doc_id: r.score for r in found} == {0: 1.0} | dict.fromkeys(range(1, 1001), 0.7)
+
+
+@pytest.mark.parametrize("length", [65, 67, 128, 130])
+def test_the_end_of_a_long_item_is_no_copy(spark, length):
+    item = [f"word{k}" for k in range(length)]
+    texts = [item[-3:], item[-20:], item[-40:], item]
+    docs = spark.createDataFrame([(k, f"before {' '.join(words)} after") for k, words in enumerate(texts)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {2: 40 / 64, 3: 1.0}
