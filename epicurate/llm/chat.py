@@ -86,7 +86,15 @@ def canonical_turns_of_json(records: DataFrame, key: str, record: str) -> DataFr
     """``key, turns`` from JSON texts whose layouts may differ from row to row; what is no JSON object has no turns."""
     known = sorted({p for names, _ in LAYOUTS for p in names})
     parsed = records.select(F.col(key), F.try_parse_json(F.col(record)).alias("_record"))
-    has = [F.when(F.try_variant_get("_record", "$." + p.replace("[]", "[0]"), "variant").isNotNull(), F.lit(p)) for p in known]
+
+    def present(path: str) -> Column:
+        top, _, field = path.partition("[].")
+        if not field:
+            return F.try_variant_get("_record", f"$.{top}", "variant").isNotNull()
+        elements = F.try_variant_get("_record", f"$.{top}", "array<variant>")
+        return F.exists(elements, lambda x: F.try_variant_get(x, f"$.{field}", "variant").isNotNull())  # any element may lack a field
+
+    has = [F.when(present(p), F.lit(p)) for p in known]
     fields = [F.try_variant_get("_record", f"$.{name}", kind).alias(name) for name, kind in FIELDS.items()]
     return _mapped(parsed.select(key, F.array_compact(F.array(*has)).alias("_paths"), *fields), key, F.col("_paths"))
 

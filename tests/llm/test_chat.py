@@ -43,9 +43,12 @@ def test_control_strings_survive(spark):
     assert chat.formatted_digest(df.where("false")).collect() == []
 
 
-# Records made up for the test, one of each layout.
+# Records made up for the test, of each layout.
 RECORDS = [
     ('{"id": 4, "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": null}]}', [("user", "a"), ("assistant", "")]),
+    ('{"messages": [{"role": "assistant", "tool_calls": [{"id": 1}]}, {"role": "tool", "content": "a"}, {"content": "b"}]}',
+     [("assistant", ""), ("tool", "a"), ("", "b")]),
+    ('{"conversations": [{"value": "a"}, {"from": "gpt", "value": "b"}]}', [("", "a"), ("assistant", "b")]),
     ('{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}], "text": 3}', [("user", "a"), ("assistant", "b")]),
     ('{"instruction": "a", "input": "c", "output": "b"}', [("user", "a\n\nc"), ("assistant", "b")]),
     ('{"instruction": "a", "input": "", "output": "b"}', [("user", "a"), ("assistant", "b")]),
