@@ -82,29 +82,46 @@ def _bounds(grams: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(grams, cuts), [len(grams)]])
 
 
+def _press(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _release(pressed: bytes) -> bytes:
+    return pa.decompress(pressed[8:], int.from_bytes(pressed[:8], "little"), "zstd", asbytes=True)
+
+
 def _squeeze(counts: np.ndarray) -> tuple[bytes, bytes]:
     """Counts as one byte each, with the large ones in full beside them."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.int64).tobytes()
+    return _press(np.minimum(counts, 255).astype(np.uint8).tobytes()), counts[counts >= 255].astype(np.int64).tobytes()
 
 
 def _spread(small: bytes, large: bytes) -> np.ndarray:
-    counts = np.frombuffer(small, np.uint8).astype(np.int64)
+    counts = np.frombuffer(_release(small), np.uint8).astype(np.int64)
     counts[counts == 255] = np.frombuffer(large, np.int64)
     return counts
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """Hashes in order as the gaps between them, all lowest bytes first; the highest are mostly zero, so they compress well."""
+    return _press(np.diff(grams, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(_release(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
+
+
 def _ask(table: pa.Table, order: int, ranges: int) -> pa.Table:
     grams, counts = _block_grams(table, order)
     cut = _bounds(grams, ranges)
     small, large = zip(*(_squeeze(counts[a:b]) for a, b in zip(cut[:-1], cut[1:])))
     return pa.table({
         "block": pa.array(np.full(ranges, table.column("block")[0].as_py())), "part": pa.array(np.arange(ranges)),
-        "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
+        "grams": pa.array([_pack(grams[a:b]) for a, b in zip(cut[:-1], cut[1:])], pa.binary()),
         "small": pa.array(small, pa.binary()), "large": pa.array(large, pa.binary())})
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    grams = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("grams")]
+    grams = [_unpack(x.as_py()) for x in table.column("grams")]
     counts = np.concatenate([_spread(a.as_py(), b.as_py()) for a, b in zip(table.column("small"), table.column("large"))])
     distinct, inverse = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(inverse, counts, len(distinct)).astype(np.int64)
@@ -145,7 +162,7 @@ def _score(texts: pa.Table, answers: pa.Table, order: int, prior: float) -> pa.T
     return pa.concat_tables(out)
 
 
-def score_documents(docs: DataFrame, order: int = 2, prior: float = 20.0) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, prior: float = 20.0) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``held_out`` (the model learns only

@@ -58,7 +58,7 @@ def test_documents(spark, scale, monkeypatch):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     got = language_model.held_out_scores(docs).collect()
-    same(got, expected(rows, 2, 20.0, lambda i: zlib.crc32(str(i).encode()) % 5 == 1))
+    same(got, expected(rows, 3, 20.0, lambda i: zlib.crc32(str(i).encode()) % 5 == 1))
     held = [r for r in got if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)  # log probabilities: higher is better
 
