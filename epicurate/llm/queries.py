@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epicurate.llm import decontamination, language_model, licences, pieces, quality, simhash, substrings, suffixes, wordpieces
+from epicurate.llm import (
+    decontamination, language_model, languages, licences, pieces, quality, simhash, substrings, suffixes, wordpieces,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +56,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices and expressions in every document."""
     return licences.scan_licences(table(spark, root, "documents"))
+
+
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    return languages.held_out_languages(table(spark, root, "documents"))
