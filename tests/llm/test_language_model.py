@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -55,6 +56,7 @@ def same(got, wanted):
 def test_documents(spark, scale, monkeypatch):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 300_000)
     monkeypatch.setattr(language_model, "RANGE_BYTES", 500_000)
+    monkeypatch.setattr(language_model, "SLICE_GRAMS", 20_000)
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "documents.parquet"))
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     got = language_model.held_out_scores(docs).collect()
@@ -63,10 +65,11 @@ def test_documents(spark, scale, monkeypatch):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)  # log probabilities: higher is better
 
 
-def test_longer_grams_and_odd_texts(spark):
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_longer_grams_and_odd_texts(spark, order):
     rows = [(1, "a b a b a b"), (2, "A b\na c"), (3, None), (4, ""), (5, "b a b x"), (6, "c"), (6, "c")]
     docs = spark.createDataFrame([(i, t, i == 5, 0) for i, t in rows], "doc_id long, text string, held_out boolean, block int")
-    same(language_model.score_documents(docs, order=4, prior=2.0).collect(), expected(rows, 4, 2.0, lambda i: i == 5))
+    same(language_model.score_documents(docs, order=order, prior=2.0).collect(), expected(rows, order, 2.0, lambda i: i == 5))
 
 
 def test_nothing_to_learn_from(spark):
@@ -74,3 +77,14 @@ def test_nothing_to_learn_from(spark):
     row = language_model.score_documents(docs).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, 0.0)
     assert language_model.score_documents(docs.where("false")).collect() == []
+
+
+def test_texts_read_in_parts_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 400)
+    monkeypatch.setattr(language_model, "RANGE_BYTES", 700)
+    monkeypatch.setattr(language_model, "SEGMENT", 9)
+    draw = random.Random(2)
+    rows = [(i, " ".join(draw.choice("abcdefg") for _ in range(draw.randint(0, 60)))) for i in range(60)] + [(None, "a b c d")]
+    docs = spark.createDataFrame([(i, t, i is not None and i % 4 == 1) for i, t in rows], "doc_id long, text string, held_out boolean")
+    got = [(-1 if r[0] is None else r[0], *r[1:]) for r in language_model.score_documents(docs, order=4, prior=3.0).collect()]
+    same(got, expected([(-1 if i is None else i, t) for i, t in rows], 4, 3.0, lambda i: i > 0 and i % 4 == 1))
