@@ -161,9 +161,10 @@ def population_by_age(population: DataFrame, countries: DataFrame, year: int = 2
     """Share of population per known country in six age bands for ``year``.
 
     Geographies that are not a lookup 2-letter code (subregions, unknown
-    codes, keys without a comma) are dropped; other bands are ignored.
+    codes, keys without a comma) are dropped.  Other bands add nothing, but a
+    country that sends only those keeps its row, with NULL shares.
     """
-    shares = population_shares(population, year).where(F.col("age_group").isin(schemas.AGE_BANDS))
+    shares = population_shares(population, year)
     matched = lookup_by_code(shares, "geo", countries, how="inner")
     return pivot_sum(
         matched,
@@ -511,7 +512,6 @@ SELECT l.country, l.country_code_2_digit, l.country_code_3_digit,
        CAST(SUM(CASE WHEN age_group = 'Y65_79' THEN percentage_2019 END) AS DECIMAL(14,2)) AS age_group_65_79,
        CAST(SUM(CASE WHEN age_group = 'Y80_MAX' THEN percentage_2019 END) AS DECIMAL(14,2)) AS age_group_80_MAX
 FROM shares s JOIN country_lookup l ON s.geo = l.country_code_2_digit
-WHERE s.age_group IN ('Y0_14', 'Y15_24', 'Y25_49', 'Y50_64', 'Y65_79', 'Y80_MAX')
 GROUP BY l.country, l.country_code_2_digit, l.country_code_3_digit
 """
 
