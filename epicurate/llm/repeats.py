@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from epicurate.config import new_work_dir
 from epicurate.llm import texts as T
 
-_RUN = "doc_id long, start int, n int, key long, content long"
+_RUN = "doc_id long, row long, start int, n int, key long, content long"
 _PIECE = "key long, content long, copies long, first_doc long, n int, piece binary"
 VERDICT = "key long, content long, low int, high int, first_doc long"
 _WINDOW = "key long, content long, first_doc long, low int, name long"
@@ -104,10 +104,10 @@ def _runs(batches: Iterator[pa.RecordBatch], unit: str, window: int, seed: int)
     for batch in T.slices(batches):
         symbols, first = _symbols(batch.column(1), unit)
         text, start, n, key, content = window_runs(symbols, first, window, seed)
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        ids, rows = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[text]), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), pa.array(content)],
-            ["doc_id", "start", "n", "key", "content"])
+            [pa.array(ids[text]), pa.array(rows[text]), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key), pa.array(content)],
+            ["doc_id", "row", "start", "n", "key", "content"])
 
 
 def _listed(listed: pa.ListArray) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,15 +159,20 @@ def _count_windows(windows: DataFrame, across: bool) -> DataFrame:
         F.min("low").alias("low"), (F.max("low") + 1).alias("high")).drop("shift")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, row``; ``row`` tells texts apart that share an id."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+
+
 def _by_text(classes: DataFrame) -> DataFrame:
-    """The first holder of every class, with the runs that stand for the classes."""
-    return classes.groupBy(F.col("first_doc").alias("doc_id")).agg(
+    """One holder of every class, with the runs that stand for the classes."""
+    return classes.groupBy("row").agg(
         F.collect_list(F.struct("key", "content", "copies", "first_doc", "start", "n")).alias("runs"))
 
 
 def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: bool,
                    compare: Callable[[pa.Table], pa.RecordBatch]) -> DataFrame:
-    """``doc_id, spans``: the stretches of windows of each text that are repeats.
+    """``row, spans``: the stretches of windows of each text that are repeats; ``row`` is the text's number in ``_numbered``.
 
     ``docs`` has exactly ``doc_id`` and ``text``.  With ``across``, a window is a
     repeat if it also starts in a text with a smaller id; otherwise, if it
@@ -176,21 +181,19 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     smallest id of a text that holds them (any id below all others will do
     where ``across`` is off).  Texts without an id are left out.
     """
-    docs = docs.where("doc_id IS NOT NULL")
+    docs = _numbered(docs.where("doc_id IS NOT NULL"))
     runs = docs.mapInArrow(lambda batches: _runs(batches, unit, window, seed), _RUN)
     repeated = F.min("doc_id") < F.max("doc_id") if across else F.count("*") > 1
     # Stored, so that the join below can split a seed that very many runs share.
-    shared = store(runs.groupBy("key").agg(repeated.alias("repeated"), F.count("*").alias("runs")).where("repeated").drop("repeated"), "shared-seeds")
+    shared = store(runs.groupBy("key").agg(repeated.alias("repeated")).where("repeated").drop("repeated"), "shared-seeds")
     runs = store(runs.join(shared, "key", "left_semi"), "shared-runs")
-    busy = runs.join(shared.where(F.col("runs") > GROUP_CLASSES), "key", "left_semi").select("key", "content").distinct()
-    crowded = store(busy.groupBy("key").count().where(F.col("count") > GROUP_CLASSES).select("key"), "crowded-seeds")
-
-    classes = runs.groupBy("key", "content").agg(
+    classes = store(runs.groupBy("key", "content").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"),
-        F.min_by("start", "doc_id").alias("start"), F.min("n").alias("n"))
-    mixed = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1").select("key")
-    compared_in_groups = classes.join(mixed, "key", "left_semi").join(crowded, "key", "left_anti")
-    pieces = docs.join(_by_text(compared_in_groups), "doc_id").select("doc_id", "text", "runs").mapInArrow(lambda batches: _pieces(batches, unit, window), _PIECE)
+        F.min("row").alias("row"), F.min_by("start", "row").alias("start"), F.min("n").alias("n")), "run-classes")
+    seeds = classes.groupBy("key").agg(F.count("*").alias("classes")).where("classes > 1")
+    crowded = store(seeds.where(F.col("classes") > GROUP_CLASSES).select("key"), "crowded-seeds")
+    compared_in_groups = classes.join(seeds.where(F.col("classes") <= GROUP_CLASSES), "key", "left_semi")
+    pieces = docs.join(_by_text(compared_in_groups), "row").select("doc_id", "text", "runs").mapInArrow(lambda batches: _pieces(batches, unit, window), _PIECE)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in T.whole_groups(batches, "key"):
@@ -202,13 +205,13 @@ def repeated_spans(docs: DataFrame, unit: str, window: int, seed: int, across: b
     if not crowded.isEmpty():
         # Stored, so that Spark knows its size and moves the texts only if it is large.
         listed = store(_by_text(classes.join(crowded, "key", "left_semi")), "crowded-runs")
-        windows = docs.join(listed, "doc_id").select("doc_id", "text", "runs").mapInArrow(lambda batches: _windows(batches, unit, window), _WINDOW)
+        windows = docs.join(listed, "row").select("doc_id", "text", "runs").mapInArrow(lambda batches: _windows(batches, unit, window), _WINDOW)
         verdicts = verdicts.unionByName(_count_windows(store(windows, "crowded-windows"), across))
     found = runs.join(verdicts, ["key", "content"])
     if across:
         found = found.where("doc_id > first_doc")
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") - 1 + window).alias("high"))
-    return found.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    return found.groupBy("row").agg(F.collect_list(span).alias("spans"))
 
 
 def covered(size: int, first: np.ndarray, spans: pa.Array) -> np.ndarray:
@@ -222,7 +225,8 @@ def covered(size: int, first: np.ndarray, spans: pa.Array) -> np.ndarray:
     return np.cumsum(marks[:-1]) > 0
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every text with its spans, an empty list where it has none."""
+def with_spans(docs: DataFrame, spans: DataFrame, name: str = "spans") -> DataFrame:
+    """Every row of ``docs`` with its spans in column ``name``, an empty list where it has none."""
     none = F.array().cast("array<struct<low:int,high:int>>")
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+    number = F.xxhash64(docs["doc_id"], docs["text"])
+    return docs.join(spans, number == spans["row"], "left").select(*(docs[c] for c in docs.columns), F.coalesce(spans["spans"], none).alias(name))

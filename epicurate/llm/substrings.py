@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, seed: int = SEED
     windows are judged on the input.
 
     A null or blank text has no words.  Texts shorter than the window stay
-    whole, and so do rows without an id, which are compared with nothing.  Rows that repeat an id are one document, so they take nothing
+    whole, and so do rows without an id, which are compared with nothing.  Rows that share an id are one document, whether their texts are equal or not, so they take nothing
     from each other.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", "text")

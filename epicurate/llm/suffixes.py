@@ -132,7 +132,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_strings(docs: DataFrame, length: int = 200, seed: int = SEED_BYTES) -> DataFrame:
-    """``doc_id, spans`` for texts with strings of ``length`` bytes that also start anywhere else in the corpus.
+    """Spans, as ``repeats.with_spans`` takes them, of texts with strings of ``length`` bytes that also start anywhere else in the corpus.
 
     Spans are byte ranges (``low`` included, ``high`` not) and may overlap.
     """
@@ -148,9 +148,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, seed: int = SEED
     maximal removed runs and ``kept`` is what remains, as bytes.
 
     A null text is empty.  Texts shorter than ``length`` stay whole, and so do
-    rows without an id, which are compared with nothing.  A row
-    that occurs twice is two texts with the same id; both lose what they
-    share.  Other columns of ``docs`` are ignored.
+    rows without an id, which are compared with nothing.  Rows that share an id
+    are texts of their own, equal or not; they lose what they share.  Other columns of ``docs`` are ignored.
     """
     docs = docs.select("doc_id", "text")
     return repeats.with_spans(docs, repeated_strings(docs, length, seed)).mapInArrow(
@@ -189,7 +188,5 @@ def shorten(docs: DataFrame, length: int = 200, seed: int = SEED_BYTES) -> DataF
     null ones and rows without an id too.
     """
     extra = next(name for name in (f"spans_{k}" for k in range(len(docs.columns) + 1)) if name not in docs.columns)
-    none = F.array().cast("array<struct<low:int,high:int>>")
-    joined = docs.join(repeated_strings(docs, length, seed).withColumnRenamed("spans", extra), "doc_id", "left")
     schema = to_arrow_schema(docs.schema)
-    return joined.select(*docs.columns, F.coalesce(extra, none).alias(extra)).mapInArrow(lambda batches: _shorten(batches, schema), docs.schema)
+    return repeats.with_spans(docs, repeated_strings(docs, length, seed), extra).mapInArrow(lambda batches: _shorten(batches, schema), docs.schema)

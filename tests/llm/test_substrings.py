@@ -68,3 +68,21 @@ def test_whole_table_matches_brute_force(spark, scale):
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages_removed(docs).collect()}
     assert got == expected(rows, 50)
     assert any(removed for _, removed, _ in got.values())
+
+
+@pytest.mark.parametrize("crowd", [3, 4096])
+def test_texts_that_share_an_id(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "GROUP_CLASSES", crowd)
+    random.seed(7)
+    rows = [(i // 3, " ".join(random.choices("ab", k=random.randint(0, 40)))) for i in range(60)] + [(4, "a b " * 9)] * 2
+    texts = [(i, [w for w in text.split(" ") if w]) for i, text in rows]
+    first = {}
+    for i, own in sorted(texts):
+        for k in range(len(own) - 7):
+            first.setdefault(tuple(own[k:k + 8]), i)
+    wanted = []
+    for i, own in texts:
+        gone = {j for k in range(len(own) - 7) if first[tuple(own[k:k + 8])] < i for j in range(k, k + 8)}
+        wanted.append((i, len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(map(tuple, remove_repeated_passages(docs, window=8, seed=3).collect())) == sorted(wanted)

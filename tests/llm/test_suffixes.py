@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epicurate.llm import repeats
-from epicurate.llm.suffixes import remove_repeated_strings, strings_removed, suffix_order
+from epicurate.llm.suffixes import remove_repeated_strings, shorten, strings_removed, suffix_order
 
 
 @settings(max_examples=300, deadline=None)
@@ -70,3 +70,16 @@ def test_whole_table_matches_brute_force(spark, scale):
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in strings_removed(docs).collect()}
     assert got == expected(rows, 200)
+
+
+@pytest.mark.parametrize("crowd", [3, 4096])
+def test_texts_that_share_an_id(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "GROUP_CLASSES", crowd)
+    random.seed(8)
+    texts = ["".join(random.choices("abé", k=random.randint(0, 60))) for _ in range(60)] + ["ab" * 20] * 2
+    by_text = expected(list(enumerate(texts)), 12)
+    docs = spark.createDataFrame([(i // 3, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in remove_repeated_strings(docs, length=12, seed=4).collect()]
+    assert sorted(got) == sorted((i // 3, *by_text[i]) for i in range(len(texts)))
+    shortened = sorted((r.doc_id, r.text.encode()) for r in shorten(docs, length=12, seed=4).collect())
+    assert [i for i, _ in shortened] == sorted(i // 3 for i in range(len(texts)))
