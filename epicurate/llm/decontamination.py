@@ -6,6 +6,10 @@ by the Smith-Waterman method, which tolerates changed, missing and added words.
 Everyday phrases occur in many passages that hold little else of the item.  An
 upper bound of the score, from the item's words that the passage holds in any
 order, rules these out before the alignment and never a passage that would count.
+
+With two words a seed, every copy whose words were only replaced or left out is
+found: an alignment that reaches half of the best possible score keeps two
+neighbouring words somewhere.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from epicurate.llm import texts as T
 
 #: Bytes of benchmark text sent to every task at once; a larger benchmark is searched for in several blocks.
 BLOCK_BYTES = 4 << 20
-#: Longer items are aligned in pieces of this many words; the last one reaches back into the one before to be as long.
+#: Longer items are aligned in equal pieces of at most this many words, whose scores are added up.
 PIECE_WORDS = 64
 #: Pairs of a seed's place and a piece that are looked at together.
 PAIRS = 1 << 20
@@ -46,9 +50,11 @@ class Items:
     def __init__(self, ids: np.ndarray, texts: pa.Array, seed: int):
         words, first = _words(texts)
         self.ids, self.words, self.seed = ids, words, seed
-        pieces = [(item, max(begin, min(start, end - PIECE_WORDS)), min(start + PIECE_WORDS, end))
-                  for item, (begin, end) in enumerate(zip(first[:-1], first[1:])) for start in range(begin, max(begin + 1, end), PIECE_WORDS)]
-        self.item, self.start, self.end = np.array(pieces, np.int64).reshape(-1, 3).T
+        self.sizes = np.diff(first)
+        parts = -(-self.sizes // PIECE_WORDS)
+        self.item = np.repeat(np.arange(len(parts)), parts)
+        part = np.arange(len(self.item)) - np.repeat(np.cumsum(parts) - parts, parts)
+        self.start, self.end = (first[self.item] + self.sizes[self.item] * (part + k) // parts[self.item] for k in (0, 1))
         seeds = T.Hashes(words).of_length(seed)
         counts = np.maximum(self.end - self.start - seed + 1, 0)
         self.piece = np.repeat(np.arange(len(counts)), counts)
@@ -119,43 +125,61 @@ def _places(items: Items, words: np.ndarray, first: np.ndarray) -> Iterator[tupl
         yield tuple(np.unique(np.column_stack([text, piece, step]), axis=0).T)
 
 
+def _join_pieces(items: Items, text: np.ndarray, piece: np.ndarray, best: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, item and score of each pair, adding up its pieces' best alignments, and where the best of them ends."""
+    order = np.lexsort((best, piece, text))
+    order = order[np.append(np.diff(piece[order]) | np.diff(text[order]), 1) != 0]
+    text, item, best, end = text[order], items.item[piece[order]], best[order], end[order]
+    begin = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(item, prepend=-1))
+    total = np.add.reduceat(best, begin)
+    order = np.lexsort((best, item, text))
+    last = order[np.append(begin[1:], len(order)) - 1]
+    return text[last], item[last], total / (EQUAL * items.sizes[item[last]]), end[last]
+
+
 def _search(batches: Iterator[pa.RecordBatch], items: Items, least: float) -> Iterator[pa.RecordBatch]:
     length = items.end - items.start
+    # Part of a long item may score less than the whole.
+    enough = np.where(length < items.sizes[items.item], least / 4, least)
     for batch in T.slices(batches):
         words, first = _words(batch.column(1))
         ids = batch.column(0).to_numpy()
+        found = []
         for text, piece, step in _places(items, words, first):
             # One passage covers all seeds of a step.
             slack = length[piece] // 4 + 2
             begin = np.maximum(first[text] + step * length[piece] - slack, first[text])
             stop = np.minimum(first[text] + (step + 2) * length[piece] + slack, first[text + 1])
-            columns = [[], [], [], [], []]
             for some in np.array_split(np.argsort(length[piece], kind="stable"), len(piece) // 1000 + 1):
                 own, width = piece[some], np.arange(length[piece[some]].max())
                 place = items.start[own][:, None] + width
                 rows = np.where(place < items.end[own][:, None], items.words[np.minimum(place, len(items.words) - 1)], np.uint64(0))
                 place = begin[some][:, None] + np.arange((stop - begin)[some].max())
                 passages = np.where(place < stop[some][:, None], words[np.minimum(place, len(words) - 1)], np.uint64(1))
-                may = most(rows, passages) / (EQUAL * length[own]) >= least
+                may = most(rows, passages) >= enough[own] * EQUAL * length[own]
                 some, own = some[may], own[may]
                 best, end = align(rows[may], passages[may])
-                score = best / (EQUAL * length[own])
-                near = score >= least
-                for column, values in zip(columns, (ids[text[some]], items.ids[items.item[own]], score, begin[some] - first[text[some]] + end, length[own])):
-                    column.append(values[near])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["doc_id", "item_id", "score", "last_word", "n_words"])
-
-
-def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 3, least: float = 0.5) -> DataFrame:
+                near = best >= enough[own] * EQUAL * length[own]
+                found.append((text[some][near], own[near], best[near], (begin[some] - first[text[some]] + end)[near]))
+        if any(len(part[0]) for part in found):
+            text, item, score, end = _join_pieces(items, *map(np.concatenate, zip(*found)))
+            near = score >= least
+            text, item = text[near], item[near]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[text]), pa.array(items.ids[item]), pa.array(score[near]), pa.array(end[near]), pa.array(items.sizes[item])],
+                ["doc_id", "item_id", "score", "last_word", "n_words"])
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = 2, least: float = 0.5) -> DataFrame:
     """``doc_id, item_id, score, last_word, n_words`` of every document that holds a benchmark item.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` an integer ``item_id``
     and ``text``.  ``score`` is the best alignment of the item, 1 for an exact
     copy; ``last_word`` is where that passage ends in the document, counting
-    words from 0.  Pairs below ``least`` are left out.  Words are letters and
+    words from 0, and ``n_words`` the item's length.  Pairs below ``least`` are left out.  Words are letters and
     digits, whatever their case and the punctuation between them.  An item of
-    more than ``PIECE_WORDS`` words is found by its pieces, and the best piece
-    counts.
+    more than ``PIECE_WORDS`` words is aligned in pieces; those that hold at
+    least a quarter of ``least`` add up to its score.
 
     Null and empty texts hold nothing, and items of fewer than ``seed`` words
     are too short to tell.  Rows without an id are left out.  Repeated rows

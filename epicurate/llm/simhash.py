@@ -153,9 +153,11 @@ def fingerprint_groups(prints: DataFrame, distance: int = 2) -> DataFrame:
     Fingerprints that differ in at most ``distance`` bits are linked; a
     document's component is the smallest id it reaches, itself included.
     Equal fingerprints are one node however many documents share them, and a
-    bucket returns a tree of its links, not all pairs.
+    bucket returns a tree of its links, not all pairs.  A row without an id
+    links nothing; it gets the component of the documents that share its
+    fingerprint, or NULL.
     """
-    nodes = repeats.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    nodes = repeats.store(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
     if distance:
         at, count = _segments(distance), 2 * distance + 1
         buckets = []
@@ -170,7 +172,7 @@ def fingerprint_groups(prints: DataFrame, distance: int = 2) -> DataFrame:
             "fingerprint", F.coalesce("component", "node").alias("component_id"))
     else:
         nodes = nodes.withColumnRenamed("node", "component_id")
-    return prints.join(nodes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(nodes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def near_copies(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

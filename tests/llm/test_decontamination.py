@@ -39,7 +39,7 @@ def test_planted_passages(spark, block, monkeypatch):
         own = prose(random.randint(0, 300))
         if i % 3 == 0:
             k = i // 3 % len(items)
-            passage = items[k][100:170] if len(items[k]) == 300 else list(items[k])
+            passage = items[k][60:270] if len(items[k]) == 300 else list(items[k])
             if i % 2:  # every seventh word replaced, one dropped and one added
                 passage[3::7] = prose(len(passage[3::7]))
                 del passage[5]
@@ -92,4 +92,43 @@ def test_the_end_of_a_long_item_is_no_copy(spark, length):
     texts = [item[-3:], item[-20:], item[-40:], item]
     docs = spark.createDataFrame([(k, f"before {' '.join(words)} after") for k, words in enumerate(texts)], "doc_id long, text string")
     found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
-    assert {r.doc_id: r.score for r in found} == {2: 40 / 64, 3: 1.0}
+    assert {r.doc_id: r.score for r in found} == {k: share for k, share in ((2, 40 / length), (3, 1.0)) if share >= 0.5}
+
+
+def score_of(item, words):
+    """The best local alignment of two lists of words as a share of an exact copy's."""
+    row, best = [0] * (len(item) + 1), 0
+    for word in words:
+        new = [0]
+        for k, own in enumerate(item):
+            new.append(max(0, row[k] + (EQUAL if own == word else DIFFERENT), row[k + 1] + MISSING, new[k] + MISSING))
+        row, best = new, max(best, *new)
+    return best / (EQUAL * len(item))
+
+
+def test_recall_of_edited_copies(spark):
+    random.seed(9)
+    common = ["of", "the", "and", "to"]
+    words = ["".join(random.choice("aeioumnrst") for _ in range(random.randint(3, 7))) for _ in range(400)]
+    prose = lambda n: [random.choice(common if random.random() < 0.4 else words) for _ in range(n)]
+    items, docs = [prose(random.randint(5, 45)) for _ in range(12)] + [prose(150)], []
+    for i in range(130):
+        passage = []
+        for word in items[i % 13]:
+            kind = random.random() / (0.05 + i % 5 / 12)
+            passage += [] if kind < 0.3 else prose(1) if kind < 0.8 else [word, *prose(1)] if kind < 1 else [word]
+        docs.append(prose(40) + passage + prose(40))
+    docs += [prose(30) + items[12][:60] + prose(30), prose(30) + items[12][-3:]]
+    wanted = {(i, k) for i, doc in enumerate(docs) for k, item in enumerate(items) if score_of(item, doc) >= 0.5}
+    tables = (spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(rows)], f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items)))
+    got = {(r.doc_id, r.item_id) for r in contaminated(*tables).collect()}
+    print(f"recall {len(got & wanted) / len(wanted):.3f} of {len(wanted)}, others {len(got - wanted)}")
+    assert len(got & wanted) >= 0.95 * len(wanted) and len(wanted) > 60
+    assert len(got - wanted) <= 2 and not got & {(130, 12), (131, 12)}
+
+
+def test_every_third_word_replaced(spark):
+    item = [f"w{k}" for k in range(20)]
+    doc = [f"x{k}" if k % 3 == 2 else word for k, word in enumerate(item)]
+    got = contaminated(spark.createDataFrame([(1, " ".join(doc))], "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.n_words) for r in got.collect()] == [(1, 7, 20)]

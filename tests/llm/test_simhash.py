@@ -79,3 +79,9 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([*zip(order, order[1:]), (500, 501)], "x long, y long")
     got = {r.node: r.component for r in components(links).collect()}
     assert got == {i: 1 for i in range(2, 200)} | {501: 500}
+
+
+def test_rows_without_an_id(spark):
+    rows = [(5, 0b111), (7, 0b1), (None, 0b1111), (None, 0b111), (9, 0b11111), (None, 1 << 60)]
+    got = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.fingerprint_groups(spark.createDataFrame(rows, "doc_id long, fingerprint long")).collect()}
+    assert got == {(5, 0b111): 5, (7, 0b1): 5, (None, 0b1111): None, (None, 0b111): 5, (9, 0b11111): 5, (None, 1 << 60): None}
