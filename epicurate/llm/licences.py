@@ -67,8 +67,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
             values.append((a_labels | b_labels, max(a, b) if kind == "or" else min(a, b)))
 
     wants_value = True
-    for token in re.findall(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*|[^\s()]", expression):
-        word = token.lower()
+    for token in re.finditer(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*|[^\s()]", expression):
+        word = token[0].lower()
         if wants_value and word == "(":
             waiting.append(word)
         elif wants_value and word not in _BINDS and word[0].isalnum() and word[0].isascii():
@@ -115,6 +115,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base: list[set[str]] = [set() for _ in range(rows)]
         labels: list[set[str]] = [set() for _ in range(rows)]
         freedom = np.full(rows, np.inf)
+        tags: list[tuple[int, int]] = []
         for end, phrase in automaton.iter(joined.tobytes().decode("latin-1")):
             start = end - len(phrase)
             word = int(np.searchsorted(low, start))
@@ -123,10 +124,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if word == len(low) or low[word] != start or last >= first[text + 1]:
                 continue  # inside a longer word, or over the end of the text
             if phrase == TAG:
-                line = raw[ends[last]:at[text + 1]].tobytes().lstrip(b" \t:").split(b"\n", 1)[0]
-                if found := evaluate(line.decode(errors="replace")):
-                    labels[text] |= found[0]
-                    freedom[text] = min(freedom[text], found[1])
+                tags.append((text, int(ends[last])))
                 continue
             label = BASE_PHRASES.get(phrase) or PHRASES[phrase]
             if phrase in BASE_PHRASES:
@@ -136,6 +134,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 base[text].add(label)
             labels[text].add(label)
             freedom[text] = min(freedom[text], FREEDOM[label])
+        # An expression ends with its line, and at the latest with the next tag.
+        lines = np.flatnonzero(raw == 10)
+        for (text, begin), (_, next_tag) in zip(tags, [*tags[1:], (0, len(raw))]):
+            line = raw[begin:min(int(lines[np.searchsorted(lines, begin)]), next_tag)].tobytes().lstrip(b" \t:")
+            if found := evaluate(line.decode(errors="replace")):
+                labels[text] |= found[0]
+                freedom[text] = min(freedom[text], found[1])
         join = lambda sets: pa.array([",".join(sorted(s)) for s in sets], pa.string())
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(np.diff(first)), pa.array(n_base), pa.array(first_word, pa.int64()), pa.array(last_word, pa.int64()),

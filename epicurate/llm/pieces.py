@@ -98,7 +98,7 @@ class Pieces:
 
 
 def n_best(unit: bytes, pieces: Pieces, count: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``count`` best segmentations of a unit with their scores, best first; ties in the order of their ids."""
+    """The ``count`` best segmentations of a unit with their scores, best first. Every place in it is passed at most ``count`` times."""
     size = len(unit)
     edges: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]  # by end: start and piece
     start = 0
@@ -116,15 +116,25 @@ def n_best(unit: bytes, pieces: Pieces, count: int) -> list[tuple[float, tuple[i
     forward = [0.0] + [-np.inf] * size
     for end in range(1, size + 1):
         forward[end] = max((forward[start] + pieces.listed[i] for start, i in edges[end]), default=-np.inf)
-    waiting, out = [(-forward[size], (), size, 0.0)], []
+    # A waiting entry names its last step; steps point back to the one before, so no entry holds a whole path.
+    steps: list[tuple[int, int]] = [(-1, -1)]
+    waiting, out, passed = [(-forward[size], 0, size, 0.0)], [], [0] * (size + 1)
     while waiting and len(out) < count:
-        total, path, end, behind = heapq.heappop(waiting)
+        total, step, end, behind = heapq.heappop(waiting)
         if end == 0:
-            out.append((-float(total), path))
+            path = []
+            while step:
+                piece, step = steps[step]
+                path.append(piece)
+            out.append((-float(total), tuple(path)))
             continue
+        if passed[end] == count:
+            continue  # better ways from here to the end of the unit already fill the result
+        passed[end] += 1
         for start, i in edges[end]:
             score = behind + pieces.listed[i]
-            heapq.heappush(waiting, (-(forward[start] + score), (i, *path), start, score))
+            steps.append((i, step))
+            heapq.heappush(waiting, (-(forward[start] + score), len(steps) - 1, start, score))
     return out
 
 
@@ -280,6 +290,10 @@ def encode(docs: DataFrame, count: int = 3, model: str | None = None) -> DataFra
     text back, which holds for every text: characters without a piece are
     spelled in bytes.
 
+    A model trained by merging has no piece scores of its own, so they follow
+    from the places in its vocabulary; its usual encoder, which replays the
+    merges, can choose other pieces for the same text.
+
     A null or empty text has no pieces.  Repeated rows are encoded each.
     """
     pieces = Pieces(model or default_model())

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
+import pyarrow as pa
 import pytest
 
+from epicurate.llm import licences
 from epicurate.llm.licences import BASE_PHRASES, evaluate, scan_licences
 
 
@@ -60,3 +63,16 @@ def test_expressions(text, labels, freedom):
 @pytest.mark.parametrize("text", ["", "OR MIT", "(MIT", "MIT AND", ")"])
 def test_no_expressions(text):
     assert evaluate(text) is None
+
+
+def test_time_grows_with_the_number_of_tags():
+    def seconds(count, end):
+        text = ("SPDX-License-Identifier: MIT OR Apache-2.0" + end) * count
+        batch = pa.record_batch({"doc_id": pa.array([1]), "text": pa.array([text])})
+        begin = time.perf_counter()
+        (row,) = (b for b in licences._scan(iter([batch])))
+        assert "mit" in row.column(6)[0].as_py().split(",")
+        return time.perf_counter() - begin
+
+    for end in ("\n", " "):
+        assert seconds(40_000, end) < 4 * seconds(20_000, end) + 0.5

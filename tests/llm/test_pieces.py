@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 
@@ -76,3 +77,15 @@ def test_random_characters_and_no_rows(spark):
     docs = spark.createDataFrame([*rows, (999, "ab" * 20_000)], "doc_id long, text string")
     assert P.encode(docs, count=1).where("restored").count() == 201
     assert P.encode(docs.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("text", ["ab" * 20_000, "\u4e2dtheory" * 5_000])
+def test_long_units_take_memory_in_proportion(pieces, text):
+    unit = text.encode()
+    tracemalloc.start()
+    ways = P.n_best(unit, pieces, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(ways) == 3 and all(b"".join(pieces.bytes[i] for i in ids) == unit for _, ids in ways)
+    assert ways[0][0] >= ways[1][0] >= ways[2][0] and len({ids for _, ids in ways}) == 3
+    assert peak < 4000 * len(unit)
