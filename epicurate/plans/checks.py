@@ -14,7 +14,9 @@ from epicurate import functions as X
 from epicurate.config import new_work_dir, read_table
 from epicurate.operators import profile, quality, weeks
 from epicurate.operators.reshape import branch_label
+from epicurate.operators.spelling import similar_names
 from epicurate.plans.curated import population_shares
+from epicurate.plans.panel import clean_name
 from epicurate.sinks import files
 from epicurate.sources.feeds import Feeds
 
@@ -81,6 +83,31 @@ def unmatched_feed_countries_query(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def country_name_suggestions(names: DataFrame, countries: DataFrame, most: int = 2) -> DataFrame:
+    """The lookup countries meant by names that the lookup doesn't know, with the rows that carry each name.
+
+    ``names`` has one ``country`` per feed row.  Names are compared without surrounding spaces and
+    in upper case; all countries at the smallest distance are suggested, if it is at most
+    ``most`` characters.  A name without any gets one row with NULLs.
+    """
+    counts = names.where("country IS NOT NULL").groupBy("country").agg(F.count(F.lit(1)).alias("row_count"))
+    known = countries.where("country IS NOT NULL").select(F.col("country").alias("suggested_country")).distinct()
+    unknown = counts.join(known, F.col("country") == F.col("suggested_country"), "left_anti").withColumn("_name", clean_name("country"))
+    known = known.withColumn("_known", clean_name("suggested_country"))
+    longest = known.agg(F.max(F.length("_known"))).scalar()
+    comparable = unknown.where(F.length("_name") <= longest + most).select("_name").distinct()
+    near = similar_names(comparable, known.select("_known").distinct(), most)
+    smallest = near.groupBy("name").agg(F.min("distance").alias("distance"))
+    meant = near.join(smallest, ["name", "distance"]).join(known, F.col("known") == F.col("_known")).select("name", "suggested_country", "distance")
+    return unknown.join(meant, F.col("_name") == F.col("name"), "left").select("country", "suggested_country", "distance", "row_count")
+
+
+def country_name_suggestions_query(spark: SparkSession, root: str) -> DataFrame:
+    feeds = Feeds(spark, root)
+    names = [feed.select("country") for feed in (feeds.cases(), feeds.hospital(), feeds.testing(), feeds.measures())]
+    return country_name_suggestions(names[0].union(names[1]).union(names[2]).union(names[3]), feeds.countries())
+
+
 def lookup_duplicate_names_query(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_keys(Feeds(spark, root).countries(), "country")
 
@@ -340,3 +367,20 @@ FROM calendar_days GROUP BY year_week
 CALENDAR_WEEK_COUNT_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS week_count FROM (SELECT DISTINCT year, week_of_year FROM calendar_days)
 """
+
+COUNTRY_NAME_SUGGESTIONS_SQL = """
+WITH names AS (
+  SELECT country, COUNT(*) AS row_count
+  FROM (SELECT country FROM case_reports UNION ALL SELECT country FROM hospital_reports
+        UNION ALL SELECT country FROM testing_reports UNION ALL SELECT country FROM response_measures)
+  WHERE country IS NOT NULL AND country NOT IN (SELECT country FROM country_lookup WHERE country IS NOT NULL)
+  GROUP BY country
+), pairs AS (
+  SELECT n.country, l.country AS suggested_country, levenshtein(upper(trim(n.country)), upper(trim(l.country))) AS distance
+  FROM names n, (SELECT DISTINCT country FROM country_lookup WHERE country IS NOT NULL) l
+), best AS (
+  SELECT * FROM pairs WHERE distance <= 2 QUALIFY distance = MIN(distance) OVER (PARTITION BY country)
+)
+SELECT n.country, b.suggested_country, CAST(b.distance AS INTEGER) AS distance, n.row_count
+FROM names n LEFT JOIN best b USING (country)
+"""
