@@ -7,7 +7,7 @@ week labels find no dimension row, and which values cannot be cleaned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicurate import functions as X
@@ -108,6 +108,38 @@ def country_name_suggestions_query(spark: SparkSession, root: str) -> DataFrame:
     return country_name_suggestions(names[0].union(names[1]).union(names[2]).union(names[3]), feeds.countries())
 
 
+def _median(values: Column) -> Column:
+    """The median of an array of numbers, the mean of the middle two for an even count."""
+    ordered, size = F.array_sort(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def unusual_daily_counts(cases: DataFrame, weeks_around: int = 4, least: int = 6, limit: float = 5.0) -> DataFrame:
+    """Daily counts that don't fit the same weekday in the weeks around them.
+
+    A count is compared with those of the same country, indicator and source up to
+    ``weeks_around`` weeks before and after; with fewer than ``least`` of them it
+    is not judged.  ``score`` is the difference from their median over their
+    spread, and counts beyond ``limit`` are returned.  Resent rows count once, as last sent.
+
+    A window holds one weekday of one source, so none grows beyond the weeks reported.
+    """
+    rows = cases.where(F.col("country").isNotNull() & F.col("date").isNotNull() & F.col("indicator").isin(X.CONFIRMED_CASES, X.DEATHS))
+    current = rows.groupBy(clean_name("country").alias("country"), "indicator", "source", "date").agg(
+        X.packed_count(F.max(X.arrival_and_count("published_at", "daily_count"))).cast("int").alias("daily_count")).where("daily_count IS NOT NULL")
+    same_day = Window.partitionBy("country", "indicator", "source", F.dayofweek("date")).orderBy(F.unix_date("date"))
+    count, reach = F.collect_list(F.col("daily_count").cast("double")), 7 * weeks_around
+    around = F.concat(count.over(same_day.rangeBetween(-reach, -7)), count.over(same_day.rangeBetween(7, reach)))
+    judged = current.withColumn("_around", around).where(F.size("_around") >= least).withColumn("expected_count", _median(F.col("_around")))
+    deviation = _median(F.transform("_around", lambda x: F.abs(x - F.col("expected_count"))))
+    spread = F.greatest(F.lit(1.0), F.sqrt(F.greatest("expected_count", F.lit(0.0))), 1.4826 * deviation)
+    return judged.withColumn("score", (F.col("daily_count") - F.col("expected_count")) / spread).where(F.abs("score") > limit).drop("_around")
+
+
+def unusual_daily_counts_query(spark: SparkSession, root: str) -> DataFrame:
+    return unusual_daily_counts(Feeds(spark, root).cases(with_arrival=True))
+
+
 def lookup_duplicate_names_query(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_keys(Feeds(spark, root).countries(), "country")
 
@@ -384,3 +416,28 @@ WITH names AS (
 SELECT n.country, b.suggested_country, CAST(b.distance AS INTEGER) AS distance, n.row_count
 FROM names n LEFT JOIN best b USING (country)
 """
+
+UNUSUAL_DAILY_COUNTS_SQL = """
+WITH counts AS (
+  SELECT upper(trim(country)) AS country, indicator, source, date, daily_count
+  FROM case_reports
+  WHERE country IS NOT NULL AND date IS NOT NULL AND indicator IN ('confirmed cases', 'deaths')
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(country)), indicator, source, date
+                             ORDER BY published_at DESC, daily_count DESC NULLS LAST) = 1
+), near AS (
+  SELECT c.country, c.indicator, c.source, c.date, c.daily_count, n.daily_count AS neighbour,
+         median(n.daily_count) OVER w AS expected_count, COUNT(*) OVER w AS n
+  FROM (SELECT * FROM counts WHERE daily_count IS NOT NULL) c JOIN counts n
+    ON n.country = c.country AND n.indicator = c.indicator AND n.source IS NOT DISTINCT FROM c.source
+   AND n.daily_count IS NOT NULL AND abs(n.date - c.date) IN (7, 14, 21, 28)
+  WINDOW w AS (PARTITION BY c.country, c.indicator, c.source, c.date)
+), spread AS (
+  SELECT country, indicator, source, date, daily_count, expected_count, median(abs(neighbour - expected_count)) AS deviation
+  FROM near WHERE n >= 6 GROUP BY country, indicator, source, date, daily_count, expected_count
+), scored AS (
+  SELECT * EXCLUDE (deviation),
+         (daily_count - expected_count) / greatest(1.0, sqrt(greatest(expected_count, 0)), 1.4826 * deviation) AS score
+  FROM spread
+)
+SELECT * FROM scored WHERE abs(score) > 5
+"""
