@@ -109,7 +109,7 @@ def gamma_quantile(shape: np.ndarray, probability: float, nodes: int = 96, steps
         excess = below - probability * (below + above)
         low, high = np.where(excess < 0, v, low), np.where(excess < 0, high, v)
         moved = v - excess / np.maximum(density(v, a), 1e-300)
-        moved = np.where((moved > low) & (moved < high), moved, (low + high) / 2)
+        moved = np.where((moved >= low) & (moved <= high), moved, (low + high) / 2)
         done = np.all(np.abs(moved - v) <= 1e-11 * reach)
         v = moved
         if done:
