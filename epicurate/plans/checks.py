@@ -7,6 +7,10 @@ week labels find no dimension row, and which values cannot be cleaned.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -108,10 +112,24 @@ def country_name_suggestions_query(spark: SparkSession, root: str) -> DataFrame:
     return country_name_suggestions(names[0].union(names[1]).union(names[2]).union(names[3]), feeds.countries())
 
 
-def _median(values: Column) -> Column:
-    """The median of an array of numbers, the mean of the middle two for an even count."""
-    ordered, size = F.array_sort(values), F.size(values)
-    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+def _medians(rows: np.ndarray) -> np.ndarray:
+    """The median of each row's numbers, the mean of the middle two for an even count; NaN is no number."""
+    ordered, size, row = np.sort(rows, axis=1), np.count_nonzero(~np.isnan(rows), axis=1), np.arange(len(rows))
+    return (ordered[row, (size - 1) // 2] + ordered[row, size // 2]) / 2
+
+
+def _unlike_neighbours(batches: Iterator[pa.RecordBatch], least: int, limit: float) -> Iterator[pa.RecordBatch]:
+    """Scores the counts of a batch, whose columns after the fifth are the neighbours, and keeps those beyond ``limit``."""
+    for batch in batches:
+        around = np.column_stack([column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in batch.columns[5:]])
+        judged = np.flatnonzero(np.count_nonzero(~np.isnan(around), axis=1) >= least)
+        around, counts = around[judged], batch.column("daily_count").to_numpy()[judged]
+        expected = _medians(around)
+        deviation = _medians(np.abs(around - expected[:, None]))
+        score = (counts - expected) / np.maximum(np.maximum(1.0, np.sqrt(np.maximum(expected, 0.0))), 1.4826 * deviation)
+        far = np.flatnonzero(np.abs(score) > limit)
+        kept = batch.select(range(5)).take(pa.array(judged[far]))
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(expected[far]), pa.array(score[far])], [*kept.schema.names, "expected_count", "score"])
 
 
 def unusual_daily_counts(cases: DataFrame, weeks_around: int = 4, least: int = 6, limit: float = 5.0) -> DataFrame:
@@ -127,13 +145,14 @@ def unusual_daily_counts(cases: DataFrame, weeks_around: int = 4, least: int = 6
     rows = cases.where(F.col("country").isNotNull() & F.col("date").isNotNull() & F.col("indicator").isin(X.CONFIRMED_CASES, X.DEATHS))
     current = rows.groupBy(clean_name("country").alias("country"), "indicator", "source", "date").agg(
         X.packed_count(F.max(X.arrival_and_count("published_at", "daily_count"))).cast("int").alias("daily_count")).where("daily_count IS NOT NULL")
-    same_day = Window.partitionBy("country", "indicator", "source", F.dayofweek("date")).orderBy(F.unix_date("date"))
-    count, reach = F.collect_list(F.col("daily_count").cast("double")), 7 * weeks_around
-    around = F.concat(count.over(same_day.rangeBetween(-reach, -7)), count.over(same_day.rangeBetween(7, reach)))
-    judged = current.withColumn("_around", around).where(F.size("_around") >= least).withColumn("expected_count", _median(F.col("_around")))
-    deviation = _median(F.transform("_around", lambda x: F.abs(x - F.col("expected_count"))))
-    spread = F.greatest(F.lit(1.0), F.sqrt(F.greatest("expected_count", F.lit(0.0))), 1.4826 * deviation)
-    return judged.withColumn("score", (F.col("daily_count") - F.col("expected_count")) / spread).where(F.abs("score") > limit).drop("_around")
+    same_day = Window.partitionBy("country", "indicator", "source", F.dayofweek("date")).orderBy("date")
+    # A weekday's dates are a week apart or more, so no neighbour is further away than ``weeks_around`` rows.
+    around = [
+        F.when(F.abs(F.datediff(F.lag("date", k).over(same_day), "date")) <= 7 * weeks_around, F.lag("daily_count", k).over(same_day)).alias(f"_{k}")
+        for k in range(-weeks_around, weeks_around + 1) if k]
+    return current.select("country", "indicator", "source", "date", "daily_count", *around).mapInArrow(
+        lambda batches: _unlike_neighbours(batches, least, limit),
+        "country string, indicator string, source string, date date, daily_count int, expected_count double, score double")
 
 
 def unusual_daily_counts_query(spark: SparkSession, root: str) -> DataFrame:

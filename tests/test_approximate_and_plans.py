@@ -80,3 +80,8 @@ def test_plans_stay_in_the_jvm_without_pair_joins(spark, query):
     plan = _plan(query(spark, data_dir("sf0.001")))
     for banned in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert banned not in plan
+
+
+def test_unusual_counts_collect_no_lists(spark):
+    plan = _plan(checks.unusual_daily_counts_query(spark, data_dir("sf0.001")))
+    assert "lag(" in plan and "collect_list" not in plan
