@@ -152,6 +152,8 @@ def test_landed_feed_of_many_files_reads_back_whole(spark, scratch_dir):
     report = manifest.ingest_manifest(spark, entries, f"{work}/source", f"{work}/raw").collect()
     assert [r.rows for r in report] == [1000]
     assert sorted(delimited.read_csv_strings(spark, f"{work}/raw/ids.csv").collect()) == sorted(feed.collect())
+    size = lambda folder: sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder) if name.startswith("part-"))
+    assert 2 * size(f"{work}/raw/ids.csv") < size(f"{work}/source/ids")
 
 
 def test_name_reads_the_latest_build(spark, scratch_dir):
