@@ -17,8 +17,15 @@ from epicurate import functions as X
 
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
-    """Distinct full rows that occur more than once, with their number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    """Distinct full rows that occur more than once, with their number of copies.
+
+    Rows are counted by a hash first, so a task that reads many different rows
+    holds eight bytes of each; only rows whose hash comes back are compared.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    copies = hashed.join(again.hint("shuffle_hash"), "_hash", "left_semi").groupBy("_hash", *df.columns).agg(F.count(F.lit(1)).alias(name))
+    return copies.where(F.col(name) > 1).drop("_hash")
 
 
 def conflicting_values(

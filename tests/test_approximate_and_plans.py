@@ -10,6 +10,7 @@ import pytest
 
 from conftest import data_dir
 
+from epicurate.operators import quality
 from epicurate.plans import analytics, checks, curated
 from epicurate.sources.feeds import Feeds
 
@@ -82,6 +83,15 @@ def test_plans_stay_in_the_jvm_without_pair_joins(spark, query):
         assert banned not in plan
 
 
+def test_repeated_rows_are_first_counted_by_hash(spark):
+    rows = spark.createDataFrame([(1, None, 0.0), (1, None, -0.0), (1, "a", 2.0), (None, None, None), (None, None, None), (None, "a", 1.0)],
+                                 "id int, name string, value double")
+    found = quality.repeated_rows(rows)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, None, 0.0, 2), (None, None, None, 2)]
+    first = [line for line in _plan(found).splitlines() if "HashAggregate" in line][-1]
+    assert "keys=[_hash" in first and "name" not in first
+
+
 def test_unusual_counts_collect_no_lists(spark):
     plan = _plan(checks.unusual_daily_counts_query(spark, data_dir("sf0.001")))
     assert "lag(" in plan and "collect_list" not in plan
