@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from epicurate.llm.quality import IsolationForest, judge, quality_report
+from epicurate.llm.quality import STATISTICS, IsolationForest, calibrate, judge, quality_report, ratios
 
 WHITE = str.maketrans("\t\n\x0b\x0c\r", "     ")
 
@@ -58,3 +58,14 @@ def test_forest_sets_outliers_apart():
     rows = np.vstack([np.random.default_rng(1).normal(size=(500, 2)), [[9, 9]]])
     scores = IsolationForest(rows).score(rows)
     assert scores.argmax() == 500
+
+
+def test_every_labelled_document_sets_the_threshold(spark):
+    # Made-up statistics: the bad documents have many symbols, and so have a few of the good ones.
+    known = spark.range(0, 60_000, 1, 4).selectExpr(
+        "id AS doc_id", *(f"{100 + k} + id % {7 + k} AS {name}" for k, name in enumerate(STATISTICS) if name != "n_symbols"),
+        "IF(id % 10 = 0, 400, id % 5) + IF(id % 700 = 1, 300 + id % 200, 0) AS n_symbols", "IF(id % 10 = 0, 0, 1) AS quality").select("doc_id", *STATISTICS, "quality")
+    columns, forest, limit = calibrate(known)
+    rows = known.toPandas()
+    scores = forest.score(ratios({name: rows[name].to_numpy() for name in STATISTICS})[:, columns])
+    assert limit == np.quantile(scores[rows.quality == 1], 0.998, method="higher")
