@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from epicurate.llm.quality import STATISTICS, IsolationForest, calibrate, judge, quality_report, ratios
+from epicurate.llm.quality import DECIMALS, STATISTICS, IsolationForest, calibrate, judge, quality_report, ratios
 
 WHITE = str.maketrans("\t\n\x0b\x0c\r", "     ")
 
@@ -67,5 +67,5 @@ def test_every_labelled_document_sets_the_threshold(spark):
         "IF(id % 10 = 0, 400, id % 5) + IF(id % 700 = 1, 300 + id % 200, 0) AS n_symbols", "IF(id % 10 = 0, 0, 1) AS quality").select("doc_id", *STATISTICS, "quality")
     columns, forest, limit = calibrate(known)
     rows = known.toPandas()
-    scores = forest.score(ratios({name: rows[name].to_numpy() for name in STATISTICS})[:, columns])
+    scores = forest.score(ratios({name: rows[name].to_numpy() for name in STATISTICS})[:, columns]).round(DECIMALS)
     assert limit == np.quantile(scores[rows.quality == 1], 0.998, method="higher")
