@@ -25,7 +25,7 @@ n-grams that its own texts hold:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +40,8 @@ from epicurate.llm import texts as T
 BLOCK_BYTES, RANGE_BYTES = 8 << 20, 24 << 20
 #: N-grams that a range adds up at once, and tokens that a text is read on for before its next part is read beside it.
 SLICE_GRAMS, SEGMENT = 1 << 20, 256
+#: Bytes of text whose words are hashed at once; this takes about a hundred times as much memory.
+HASHED_BYTES = 1 << 19
 _START, _END = np.uint64(0xA5A5A5A5A5A5A5A1), np.uint64(0x5A5A5A5A5A5A5A53)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "block long, part int, size int, small binary, large binary"
@@ -50,8 +52,7 @@ def _follow(state: np.ndarray, token: np.ndarray) -> np.ndarray:
     return T.mix(state * _NEXT + token) | np.uint64(1)
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, and where each text's begin. The end of a text is its last token."""
+def _tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, at = T.bytes_of(column, "\n")
     data = T.LOWER[data]
     starts, ends = T.word_spans(data, T.NOT_SPACE)
@@ -65,29 +66,37 @@ def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
+def _tokens(texts: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and where each text's begin. The end of a text is its last token."""
+    parts = [_tokens_of(batch.column(0)) for batch in T.slices(texts, size=HASHED_BYTES)]
+    shift = np.cumsum([0, *(len(tokens) for tokens, _ in parts)])
+    first = np.concatenate([*(first[:-1] + own for (_, first), own in zip(parts, shift)), shift[-1:]])
+    return np.concatenate([tokens for tokens, _ in parts]), first
+
+
 @dataclass
 class Level:
     """The n-grams of one length in a block."""
 
-    at: np.ndarray  #: the hash of the n-gram that ends at each token; zero where a text has none yet
-    grams: np.ndarray  #: the distinct ones in order
+    grams: np.ndarray  #: the hashes of the distinct ones in order
     counts: np.ndarray  #: how often training texts hold them; first those of the block, then those of all
     where: np.ndarray  #: a token at which each one ends
+    number: np.ndarray  #: the place among the distinct ones of the n-gram that ends at each token
     asked: np.ndarray  #: whether another block may hold it
     shared: np.ndarray  #: whether another block does
 
 
 def _level(at: np.ndarray, train: np.ndarray, asked: np.ndarray | None) -> Level:
-    held = np.flatnonzero(at)
-    order = held[np.argsort(at[held])]
-    new = np.flatnonzero(np.diff(at[order], prepend=np.uint64(0)))
-    counts = np.add.reduceat(train[order], new) if len(new) else np.zeros(0, np.int64)
+    order = np.argsort(at)
+    order = order[len(at) - np.count_nonzero(at):]
+    grams = at[order]
+    is_new = np.diff(grams, prepend=np.uint64(0)) != 0
+    new = np.flatnonzero(is_new)
+    number = np.zeros(len(at), np.int32)
+    number[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    counts = np.bincount(number[train & (at > 0)], minlength=len(new))
     where = order[new]
-    return Level(at, at[where], counts, where, np.ones(len(where), bool) if asked is None else asked[where], np.zeros(len(where), bool))
-
-
-def _place(grams: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return np.minimum(np.searchsorted(grams, wanted), max(len(grams) - 1, 0))
+    return Level(grams[new], counts, where, number, np.ones(len(where), bool) if asked is None else asked[where], np.zeros(len(where), bool))
 
 
 class Block:
@@ -96,23 +105,20 @@ class Block:
     def __init__(self, texts: pa.Table, order: int, answers: pa.Table | None = None):
         """Counts n-grams of up to ``order`` tokens; ``answers`` adds what other blocks hold, for the lengths asked about so far."""
         self.texts = texts
-        parts = [_tokens(batch.column(0)) for batch in T.slices(texts.select(["text"]).to_batches())]
-        shift = np.cumsum([0, *(len(tokens) for tokens, _ in parts)])
-        self.tokens = np.concatenate([tokens for tokens, _ in parts])
-        self.first = np.concatenate([*(first[:-1] + own for (_, first), own in zip(parts, shift)), shift[-1:]])
-        self.train = np.repeat(~texts.column("held_out").to_numpy(), np.diff(self.first)).astype(np.int64)
-        self.levels = [_level(self.tokens, self.train, None)]
+        tokens, self.first = _tokens(texts.select(["text"]).to_batches())
+        train = np.repeat(~texts.column("held_out").to_numpy(), np.diff(self.first))
+        at = tokens  # the hash of the n-gram that ends at each token; zero where a text has none yet
+        self.levels = [_level(at, train, None)]
         self._learn(answers, 1)
         for size in range(2, order + 1):
-            before = np.roll(self.levels[-1].at, 1)
-            before[self.first[:-1]] = _START if size == 2 else 0
-            at = np.where(before > 0, _follow(before, self.tokens), np.uint64(0))
             asked = None
             if size > 2:
-                shorter = self.levels[-1]
-                own = shorter.shared[_place(shorter.grams, shorter.at)] & (shorter.at > 0)
+                own = self.levels[-1].shared[self.levels[-1].number] & (at > 0)
                 asked = own & np.roll(own, 1)
-            self.levels.append(_level(at, self.train, asked))
+            before = np.roll(at, 1)
+            before[self.first[:-1]] = _START if size == 2 else 0
+            at = np.where(before > 0, _follow(before, tokens), np.uint64(0))
+            self.levels.append(_level(at, train, asked))
             self._learn(answers, size)
 
     def _learn(self, answers: pa.Table | None, size: int) -> None:
@@ -192,24 +198,22 @@ class Automaton:
     def __init__(self, block: Block, prior: float, tokens: int, distinct: int):
         self.block = block
         # The start of a text is a state too; it was passed once for each training text.
-        ends = int(block.levels[0].counts[_place(block.levels[0].grams, _END)])
+        ends = int(block.levels[0].counts[block.levels[0].number[-1]])
         self.start = len(block.levels[0].grams)
-        before_first = np.zeros(len(block.tokens), bool)
+        before_first = np.zeros(block.first[-1], bool)
         before_first[block.first[:-1]] = True
         self.levels = []
         for k, level in enumerate(block.levels):
             if k:
-                suffix = _place(block.levels[k - 1].grams, block.levels[k - 1].at[level.where])
-                before = np.roll(block.levels[k - 1].at, 1)[level.where]
-                context = _place(block.levels[k - 1].grams, before)
+                suffix = block.levels[k - 1].number[level.where]
+                context = block.levels[k - 1].number[level.where - 1]
                 if k == 1:
                     context = np.where(before_first[level.where], self.start, context)
                 p = (level.counts + prior * 10.0 ** self.levels[-1]["arc"][suffix]) / (self.levels[-1]["count"][context] + prior)
-                own = {"gram": level.grams, "count": level.counts, "arc": np.log10(p), "shorter": suffix}
+                own = {"count": level.counts, "arc": np.log10(p), "shorter": suffix}
             else:
                 p = (level.counts + 0.5) / (tokens + 0.5 * (distinct + 1))
-                own = {"gram": np.append(level.grams, _START), "count": np.append(level.counts, ends), "arc": np.append(np.log10(p), 0),
-                       "shorter": np.zeros(self.start + 1, np.int64)}
+                own = {"count": np.append(level.counts, ends), "arc": np.append(np.log10(p), 0), "shorter": np.zeros(self.start + 1, np.int32)}
             own["failure"] = np.log10(prior / (own["count"] + prior))
             self.levels.append(own)
 
@@ -225,8 +229,7 @@ class Automaton:
         lanes = np.argsort(begin - end, kind="stable")  # the longest first, so those still reading come first
         begin, end, length = begin[lanes], end[lanes], (from_start & (order > 1))[lanes].astype(np.int64)
         state = np.where(length, self.start, 0)
-        words = _place(self.block.levels[0].grams, self.block.tokens)
-        out = np.zeros(len(words))
+        out = np.zeros(first[-1])
         remaining = end - begin
         for step in range(int(remaining.max(initial=0))):
             active = int(np.searchsorted(-remaining, -step))
@@ -238,17 +241,15 @@ class Automaton:
                 if not len(own):
                     continue
                 arcs = self.levels[k]
+                # A state is made of the last tokens read, so its arc is the n-gram that ends at the next one.
+                arc = self.block.levels[k].number[at[own]]
                 if k:
                     states = self.levels[k - 1]
-                    wanted = _follow(states["gram"][state[own]], self.block.tokens[at[own]])
-                    arc = _place(arcs["gram"], wanted)
-                    found = (arcs["gram"][arc] == wanted) & (arcs["count"][arc] > 0)
+                    found = arcs["count"][arc] > 0
                     lost, own, arc = own[~found], own[found], arc[found]
                     score[lost] += states["failure"][state[lost]]
                     state[lost] = states["shorter"][state[lost]]
                     waiting[lost] = k - 1
-                else:
-                    arc = words[at[own]]
                 score[own] += arcs["arc"][arc]
                 waiting[own] = -1
                 if k + 1 < order:
@@ -261,17 +262,16 @@ class Automaton:
 
 def _score(block: Block, prior: float, tokens: int, distinct: int) -> pa.Table:
     automaton, level = Automaton(block, prior, tokens, distinct), block.levels[0]
-    word = _place(level.grams, block.tokens)
     return pa.table({
         "doc_id": block.texts.column("doc_id"), "held_out": block.texts.column("held_out"), "n_tokens": np.diff(block.first),
-        "n_known": T.per_text(block.first, level.counts[word] > 0), "train_tokens": np.full(len(block.first) - 1, tokens),
-        "base_score": np.add.reduceat(automaton.levels[0]["arc"][word], block.first[:-1]),
+        "n_known": T.per_text(block.first, level.counts[level.number] > 0), "train_tokens": np.full(len(block.first) - 1, tokens),
+        "base_score": np.add.reduceat(automaton.levels[0]["arc"][level.number], block.first[:-1]),
         "score": np.add.reduceat(automaton.read(), block.first[:-1])})
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in T.slices(batches):
-        level = _level(tokens := _tokens(batch.column(0))[0], np.ones(len(tokens), np.int64), None)
+        level = _level(tokens := _tokens([batch])[0], np.ones(len(tokens), bool), None)
         yield pa.RecordBatch.from_arrays([pa.array(level.grams.view(np.int64)), pa.array(level.counts)], ["word", "times"])
 
 

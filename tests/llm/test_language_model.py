@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from epicurate.llm import language_model
@@ -88,3 +90,12 @@ def test_texts_read_in_parts_over_many_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, i is not None and i % 4 == 1) for i, t in rows], "doc_id long, text string, held_out boolean")
     got = [(-1 if r[0] is None else r[0], *r[1:]) for r in language_model.score_documents(docs, order=4, prior=3.0).collect()]
     same(got, expected([(-1 if i is None else i, t) for i, t in rows], 4, 3.0, lambda i: i > 0 and i % 4 == 1))
+
+
+def test_memory_of_a_block():
+    texts = pa.table({"text": [" ".join(f"{i}word{j}" for j in range(1000)) for i in range(400)], "held_out": [False] * 400})
+    tracemalloc.start()
+    language_model.Block(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * texts.nbytes
