@@ -1,15 +1,14 @@
 """Running totals of a feed read as a stream, kept current across restarts.
 
-A Structured Streaming aggregation keeps one state row per group in the
-state store (checkpointed, so a restart resumes exactly where the last
-committed batch ended and no row is counted twice or lost).  Each batch's
-updated groups are written to the change log under ``batch=<id>``; a replayed
-batch rewrites its own folder with the same rows, so the sink is idempotent.
-The current table is the last written version of every group.
-
-No watermark is set: late rows, repeats and corrections update their group
-whenever they arrive, as the daily tables require.  State therefore holds
-every group; on a cluster, run with the RocksDB state store provider.
+Each batch is summed per group on its own, and its sums are written to the
+change log under ``batch=<id>``.  The current table adds up the log.  Sums can
+be added in any grouping, so late rows, repeats and corrections count whenever
+they arrive, and no state has to be held between batches: memory does not grow
+with the number of groups, and a batch costs what its own rows cost.
+
+Progress is checkpointed, so a restart resumes after the last committed batch.
+A replayed batch covers the same files and rewrites its own folder with the
+same sums, so no row is counted twice or lost.
 """
 
 from __future__ import annotations
@@ -35,14 +34,15 @@ def read_feed_stream(
 def start_totals(
     stream: DataFrame,
     keys: Sequence[str],
-    aggregates: Sequence[Column],
+    sums: Sequence[Column],
     state_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int = 50,
 ) -> StreamingQuery:
-    """Start maintaining ``aggregates`` per ``keys`` under ``state_root``.
+    """Start maintaining ``sums`` per ``keys`` under ``state_root``.
 
+    ``sums`` must be sums under an alias, since those of several batches are added.
     ``available_now`` processes what has arrived and stops; otherwise the query
     runs continuously with ``processing_time`` triggers.  Every
     ``compact_every`` batches the current totals are written out in full, so
@@ -50,17 +50,15 @@ def start_totals(
     than the whole change log.
     """
     changes = f"{state_root}/changes"
-    grouped = stream.groupBy(*keys).agg(*aggregates)
-    values = [c for c in grouped.columns if c not in keys]
+    values = [c for c in stream.groupBy(*keys).agg(*sums).columns if c not in keys]
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        batch.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
         if batch_id > 0 and batch_id % compact_every == 0:
             compact_totals(batch.sparkSession, state_root, keys, values, batch_id)
 
     writer = (
-        grouped.writeStream.outputMode("update")
-        .foreachBatch(write_changes)
+        stream.writeStream.foreachBatch(write_changes)
         .option("checkpointLocation", f"{state_root}/checkpoint")
     )
     if available_now:
@@ -86,8 +84,8 @@ def _log(spark: SparkSession, state_root: str, upto: int | None) -> DataFrame:
     return base.unionByName(changes.where(F.col("batch") > upto))
 
 
-def _latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    return log.groupBy(*keys).agg(*[F.max_by(v, "batch").alias(v) for v in values])
+def _added_up(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def compact_totals(
@@ -98,9 +96,9 @@ def compact_totals(
     previous = _latest_compaction(spark, state_root)
     previous = previous if previous is not None and previous < upto else None
     log = _log(spark, state_root, previous).where(F.col("batch") <= upto)
-    _latest(log, keys, values).write.mode("overwrite").parquet(f"{state_root}/compacted/upto={upto}")
+    _added_up(log, keys, values).write.mode("overwrite").parquet(f"{state_root}/compacted/upto={upto}")
 
 
 def current_totals(spark: SparkSession, state_root: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Latest totals of every group written so far (NULL keys group together)."""
-    return _latest(_log(spark, state_root, _latest_compaction(spark, state_root)), keys, values)
+    """Totals of every group written so far (NULL keys group together)."""
+    return _added_up(_log(spark, state_root, _latest_compaction(spark, state_root)), keys, values)

@@ -58,6 +58,19 @@ def test_cases_stream_survives_restarts(spark, scratch_dir, compact_every):
     assert _rows(got) == _rows(want)
 
 
+def test_a_batch_is_summed_without_the_batches_before_it(spark, scratch_dir):
+    work = os.path.join(scratch_dir, f"stream-{uuid.uuid4().hex[:8]}")
+    feed = _feed(spark).orderBy("published_at").collect()
+    schema = _feed(spark).schema
+    for i, chunk in enumerate([feed[:3], feed[3:6]]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{work}/source/chunk-{i}")
+        daily.start_cases_stream(spark, f"{work}/source/*", f"{work}/state").awaitTermination()
+    assert not os.path.exists(f"{work}/state/checkpoint/state")
+    # Alpha's first day has 20 cases in the first batch and a correction by -2 in the second.
+    log = spark.read.parquet(f"{work}/state/changes").where("country = 'Alpha'")
+    assert {r.batch: r.confirmed_cases for r in log.collect()} == {0: 20, 1: -2}
+
+
 def test_merge_day_by_day_equals_batch_and_reload_is_noop(spark, scratch_dir):
     feed = _feed(spark)
     table = merge.DailyCasesTable(spark, os.path.join(scratch_dir, f"merge-{uuid.uuid4().hex[:8]}"))
